@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions import json_body as jb
-from quotemill.functions.timestamps import parse_iso_instant
+from quotemill.functions.timestamps import parse_iso_instant, poll_stamp_instant
 from quotemill.schemas import FACT_COLUMNS, RAW_FIELDS
 
 RENAMES = [
@@ -89,11 +89,22 @@ def parse_source_timestamp(df: DataFrame) -> DataFrame:
     return df.withColumn("source_timestamp", parse_iso_instant(F.col("source_timestamp")))
 
 
-def stamp_load_date(df: DataFrame, run_ts: dt.datetime | str | None = None) -> DataFrame:
-    """The same ``load_date`` on every row of a run."""
+def stamp_load_date(df: DataFrame, run_ts: dt.datetime | str | Column | None = None) -> DataFrame:
+    """The same ``load_date`` on every row of a run. A Column (such as
+    ``current_timestamp()`` in a stream, the micro-batch time) is used as is."""
+    if isinstance(run_ts, Column):
+        return df.withColumn("load_date", run_ts.cast("timestamp"))
     return df.withColumn("load_date", F.lit(resolve_run_ts(run_ts)).cast("timestamp"))
 
 
+def fill_source_time(raw: DataFrame) -> DataFrame:
+    """An absent or NULL source time is taken from the poll time encoded in the
+    poll id (to the second); unparseable text stays NULL."""
+    ts = F.col("ingestion_timestamp")
+    stamp = F.date_format(poll_stamp_instant("poll_id"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    return raw.withColumn("ingestion_timestamp", F.when(ts.isNull(), stamp).otherwise(ts))
+
+
 def drop_null_key(df: DataFrame) -> DataFrame:
     """Drop rows without an asset id; empty ids, NULL measures and duplicates stay."""
     return df.where(F.col("coin_id").isNotNull())
