@@ -22,11 +22,31 @@ RAW_TABLE = "market_data"
 
 
 def infer_schema(spark: SparkSession, raw_root: str, fmt: str = "json") -> T.StructType:
-    """Schema inferred from every file under ``raw_root`` (JSON, CSV or Parquet)."""
+    """Schema inferred from every file under ``raw_root`` (JSON, CSV or Parquet).
+
+    Inference runs with case-sensitive names so that keys differing only in
+    case (``id`` and ``ID``) are reported as the separate fields they are."""
     reader = spark.read.option("samplingRatio", "1.0")
     if fmt == "csv":
         reader = reader.option("header", "true").option("inferSchema", "true")
-    return reader.format(fmt).load(raw_root).schema
+    before = spark.conf.get("spark.sql.caseSensitive", "false")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        return reader.format(fmt).load(raw_root).schema
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
+
+
+def case_safe(schema: T.StructType) -> T.StructType:
+    """One field per case-folded name (keys such as ``id`` and ``ID`` clash when
+    the session resolves names case-insensitively); the lower-case spelling
+    wins, otherwise the first."""
+    chosen: dict[str, T.StructField] = {}
+    for f in schema.fields:
+        key = f.name.lower()
+        if key not in chosen or (f.name == key and chosen[key].name != key):
+            chosen[key] = f
+    return T.StructType([chosen[f.name.lower()] for f in schema.fields if chosen[f.name.lower()] is f])
 
 
 def schema_rows(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
@@ -52,7 +72,10 @@ def register_zone(spark: SparkSession, database: str, table: str, path: str, fmt
             spark.catalog.refreshTable(name)
             return name
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source=fmt)
+    schema = infer_schema(spark, path, fmt)
+    if spark.conf.get("spark.sql.caseSensitive", "false") != "true":
+        schema = case_safe(schema)
+    spark.catalog.createTable(name, path=path, source=fmt, schema=schema)
     try:
         spark.catalog.recoverPartitions(name)
     except Exception as exc:
