@@ -61,7 +61,7 @@ def to_instant(wall) -> Column:
 
 def poll_stamp_instant(poll_id) -> Column:
     """The poll time to the second encoded at the end of a poll id."""
-    stamp = F.regexp_extract(_col(poll_id), r"(\d{4}-\d{2}-\d{2}-\d{2}-\d{2}-\d{2})$", 1)
+    stamp = F.regexp_extract(_col(poll_id), r"(\d{4}-\d{2}-\d{2}-\d{2}-\d{2}-\d{2})", 1)
     return F.try_to_timestamp(F.nullif(stamp, F.lit("")), F.lit(POLL_STAMP_FORMAT))
 
 

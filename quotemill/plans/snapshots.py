@@ -6,6 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotemill.functions import json_body as jb
 from quotemill.functions.measures import is_positive
@@ -24,10 +25,14 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# On read, only an unquoted empty cell is NULL; a quoted "" stays an empty
+# string. The parser hands back ``nullValue`` for unquoted empty cells, so it is
+# set to a character that never occurs in the files.
 READ_OPTIONS = {
     "header": "true",
     "escape": '"',
-    "nullValue": "",
+    "nullValue": "\u0000",
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
@@ -124,10 +129,9 @@ def write_daily_csv(rows: DataFrame, folder: str, extra_partitions: list[str] |
 def read_daily_csv(spark: SparkSession, folder: str, extra_partitions: list[str] | None = None) -> DataFrame:
     """Read the CSV folders back with the fixed eight-column schema."""
     extra = extra_partitions or []
-    schema = SNAPSHOT_SCHEMA
-    for p in extra:
-        schema = schema.add(p, "string")
-    schema = schema.add("day", "string")
+    schema = T.StructType(
+        [*SNAPSHOT_SCHEMA.fields, *[T.StructField(p, T.StringType()) for p in extra], T.StructField("day", T.StringType())]
+    )
     df = spark.read.schema(schema).options(**READ_OPTIONS).csv(folder)
     return df.select(*extra, *SNAPSHOT_COLUMNS)
 
