@@ -19,6 +19,9 @@ DATABASE = "crypto_db"
 DATABASE_COMMENT = "Crypto market data landed from the quote provider"
 TABLE_PREFIX = "raw_"
 RAW_TABLE = "market_data"
+# Zone folders are read recursively (one object per poll, in day folders) and
+# only data objects are picked up; the table has no partition columns.
+ZONE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 
 
 def infer_schema(spark: SparkSession, raw_root: str, fmt: str = "json") -> T.StructType:
@@ -26,7 +29,7 @@ def infer_schema(spark: SparkSession, raw_root: str, fmt: str = "json") -> T.Str
 
     Inference runs with case-sensitive names so that keys differing only in
     case (``id`` and ``ID``) are reported as the separate fields they are."""
-    reader = spark.read.option("samplingRatio", "1.0")
+    reader = spark.read.option("samplingRatio", "1.0").options(**ZONE_OPTIONS)
     if fmt == "csv":
         reader = reader.option("header", "true").option("inferSchema", "true")
     before = spark.conf.get("spark.sql.caseSensitive", "false")
@@ -75,12 +78,7 @@ def register_zone(spark: SparkSession, database: str, table: str, path: str, fmt
     schema = infer_schema(spark, path, fmt)
     if spark.conf.get("spark.sql.caseSensitive", "false") != "true":
         schema = case_safe(schema)
-    spark.catalog.createTable(name, path=path, source=fmt, schema=schema)
-    try:
-        spark.catalog.recoverPartitions(name)
-    except Exception as exc:
-        if "NOT_A_PARTITIONED_TABLE" not in str(exc) and "not partitioned" not in str(exc).lower():
-            raise
+    spark.catalog.createTable(name, path=path, source=fmt, schema=schema, **ZONE_OPTIONS)
     return name
 
 

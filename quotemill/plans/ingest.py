@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quotemill.functions import json_body as jb
 from quotemill.plans.snapshots import stable_run
 from quotemill.session import read_table, use_utc, work_dir
-from quotemill.sinks.zones import land_bodies
+from quotemill.sinks.zones import land_bodies, object_location
 from quotemill.sources import polls as pl
 
 STATUS_COLUMNS = ["status", "poll_id", "location", "error"]
@@ -22,7 +22,7 @@ STATUS_COLUMNS = ["status", "poll_id", "location", "error"]
 def poll_outcomes(log: DataFrame, raw_root: str) -> DataFrame:
     """One row per poll attempt: status 200 with the object location when the
     response is storable, else 500 with the error text; plus the body."""
-    p = pl.classified_polls(log, ["http_status", "error", "body"])
+    p = pl.classified_polls(log, ["poll_ts", "http_status", "error", "body"])
     good = (F.col("http_status") == 200) & F.col("kind").isin(jb.ARRAY, jb.OBJECT)
     reason = (
         F.when(F.col("http_status").isNull(), F.coalesce("error", F.lit("request timed out")))
@@ -34,8 +34,9 @@ def poll_outcomes(log: DataFrame, raw_root: str) -> DataFrame:
     return p.select(
         F.when(good, 200).otherwise(500).cast("int").alias("status"),
         "poll_id",
-        F.when(good, F.concat(F.lit(f"{raw_root}/poll_id="), F.col("poll_id"))).alias("location"),
+        F.when(good, object_location(raw_root, F.to_date("poll_ts"), F.col("poll_id"))).alias("location"),
         F.when(~good, reason).alias("error"),
+        F.to_date("poll_ts").alias("day"),
         "body",
     )
 
@@ -44,13 +45,13 @@ def ingest(log: DataFrame, raw_root: str) -> DataFrame:
     """Land the storable responses of ``log`` under ``raw_root`` and return one
     status row per attempt."""
     outcomes = poll_outcomes(log, raw_root)
-    land_bodies(outcomes.where(F.col("status") == 200).select("poll_id", "body"), raw_root)
+    land_bodies(outcomes.where(F.col("status") == 200).select("poll_id", "day", "body"), raw_root)
     return outcomes.select(*STATUS_COLUMNS)
 
 
 def raw_root_for(spark: SparkSession, root: str) -> str:
     """The raw zone of the pipeline fed from the tables in ``root``."""
-    return f"{work_dir(spark, 'pipeline', stable_run(root))}/raw"
+    return f"{work_dir(spark, 'pipeline', stable_run(root))}/raw_zone"
 
 
 def ingest_job(spark: SparkSession, root: str, raw_root: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.measures import is_number, is_positive
 from quotemill.operators import quotes as qt
-from quotemill.session import read_table, use_utc
+from quotemill.session import read_table, ship_code, use_utc
 
 
 def _quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -109,6 +109,7 @@ def ewma_volatility(spark: SparkSession, root: str) -> DataFrame:
     by the calendar, not by the number of quotes).
     """
     r = _log_returns(spark, root)
+    ship_code(spark)
     return r.groupBy("coin_id").applyInPandas(
         _ewma_group, "coin_id string, day date, log_return double, ewma_vol double"
     )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators import quotes as qt
-from quotemill.session import read_table, shared_dir, use_utc
+from quotemill.session import read_table, shared_dir, ship_code, use_utc
 
 PAIR_SUMS_SCHEMA = (
     "coin_a string, coin_b string, n long, sa double, sb double, saa double, sbb double, sab double"
@@ -76,6 +76,7 @@ def correlations(returns: DataFrame, min_days: int = 20, days_per_block: int = 3
     ``returns`` is (coin_id, day, log_return). Assets are spread over tiles by
     hash; each row goes to the tile pairs that include its tile.
     """
+    ship_code(returns.sparkSession)
     n_assets = returns.select("coin_id").distinct().count()
     tiles = max(1, math.ceil(n_assets / assets_per_tile))
     r = returns.withColumn("_tile", F.pmod(F.xxhash64("coin_id"), F.lit(tiles)).cast("int")).withColumn(

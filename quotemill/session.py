@@ -50,3 +50,44 @@ def work_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
 def read_table(spark: SparkSession, root: str, name: str):
     """Read one Parquet table ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable on the executors, once per application.
+
+    Pandas functions (``mapInPandas``, ``applyInPandas``, streaming state) run
+    in Python workers that import this package. When it is not installed on
+    the executors, it is zipped into the shared folder and added with
+    ``addPyFile``, as ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import io
+    import os
+    import zipfile
+
+    from pyarrow import fs
+
+    import quotemill
+
+    pkg = os.path.dirname(quotemill.__file__)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    target = f"{shared_dir(spark)}/quotemill/code/{app}/quotemill.zip"
+    uri = target if "://" in target else f"file://{target}"
+    filesystem, path = fs.FileSystem.from_uri(uri)
+    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(path) as out:
+        out.write(buf.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

@@ -1,10 +1,17 @@
-"""Writers for the raw and processed zones.
+"""Writers and readers for the raw and processed zones.
 
-Raw zone: one folder per poll (``poll_id=<id>``) holding the body on one
-line. Landing uses dynamic partition overwrite restricted to polls not yet
-recorded in the zone's manifest, so a job that dies after writing some polls
-and is rerun rewrites those polls with identical content and never touches
-polls landed by earlier runs.
+Raw zone: one object per landed poll, ``<raw_root>/day=<UTC day>/<poll_id>.json``,
+holding the response body on one line. Spark's file writers cannot name an
+output file after a row, so the objects are written from the executors with
+pyarrow's filesystem layer (local disk, HDFS or an object store, whatever the
+URI names), each to a temporary name and then renamed, so a retried task
+rewrites the same object with the same content. Day folders keep listings
+short: reading the zone lists one folder per day, not one per poll.
+
+A manifest (``<raw_root>/_landed``, Parquet) records what landed. A run lands
+only polls missing from the manifest and appends its rows after the objects
+are written, so a rerun never lands a poll twice and a run that died half-way
+is completed by the next one.
 
 Processed zone: Parquet, replaced as a whole by a full refresh or appended to
 by an incremental run.
@@ -12,10 +19,18 @@ by an incremental run.
 
 from __future__ import annotations
 
+import urllib.parse
+import uuid
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.session import ship_code
+
 MANIFEST = "_landed"
+MANIFEST_SCHEMA = "poll_id string, location string"
 
 
 def one_line(body) -> F.Column:
@@ -26,6 +41,17 @@ def one_line(body) -> F.Column:
     return F.regexp_replace(b, r"[\r\n]+", " ")
 
 
+def object_name(poll_id: str) -> str:
+    """File name of a poll's object: the poll id, form-encoded, plus '.json'."""
+    return urllib.parse.quote_plus(poll_id, safe="*") + ".json"
+
+
+def object_location(raw_root: str, day: F.Column, poll_id: F.Column) -> F.Column:
+    """Where a poll's object lands (the same rule as ``object_name``)."""
+    name = F.concat(F.url_encode(poll_id), F.lit(".json"))
+    return F.concat(F.lit(f"{raw_root}/day="), day.cast("string"), F.lit("/"), name)
+
+
 def landed_manifest(spark: SparkSession, raw_root: str) -> DataFrame:
     """Polls recorded as landed in ``raw_root`` (empty when nothing landed)."""
     path = f"{raw_root}/{MANIFEST}"
@@ -33,41 +59,58 @@ def landed_manifest(spark: SparkSession, raw_root: str) -> DataFrame:
         return spark.read.parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], "poll_id string, location string")
+            return spark.createDataFrame([], MANIFEST_SCHEMA)
         raise
 
 
-def land_bodies(bodies: DataFrame, raw_root: str) -> DataFrame:
-    """Land ``(poll_id, body)`` rows as one object per poll below ``raw_root``.
+def _write_objects(raw_root: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
 
-    Returns ``(poll_id, location)`` of the polls landed by this call; polls
-    already in the manifest are skipped.
-    """
+        filesystem, base = fs.FileSystem.from_uri(raw_root if "://" in raw_root else f"file://{raw_root}")
+        made: set[str] = set()
+        for pdf in batches:
+            locations = []
+            for pid, day, body in zip(pdf["poll_id"], pdf["day"], pdf["body"]):
+                folder = f"{base}/day={day}"
+                if folder not in made:
+                    filesystem.create_dir(folder, recursive=True)
+                    made.add(folder)
+                final = f"{folder}/{object_name(pid)}"
+                tmp = f"{folder}/.{uuid.uuid4().hex}.tmp"
+                with filesystem.open_output_stream(tmp) as out:
+                    out.write(body.encode("utf-8"))
+                filesystem.move(tmp, final)
+                locations.append(f"{raw_root}/day={day}/{object_name(pid)}")
+            yield pd.DataFrame({"poll_id": pdf["poll_id"], "location": locations})
+
+    return run
+
+
+def land_bodies(bodies: DataFrame, raw_root: str) -> DataFrame:
+    """Land ``(poll_id, day, body)`` rows, one object per poll, below
+    ``raw_root``; polls already in the manifest are skipped. Returns the
+    manifest rows of this call."""
     spark = bodies.sparkSession
+    ship_code(spark)
     done = landed_manifest(spark, raw_root).select("poll_id")
-    new = bodies.join(done, "poll_id", "left_anti")
-    (
-        new.select(one_line("body").alias("value"), "poll_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("poll_id")
-        .text(raw_root)
-    )
-    landed = new.select(
-        "poll_id", F.concat(F.lit(f"{raw_root}/poll_id="), F.col("poll_id")).alias("location")
+    new = bodies.join(done, "poll_id", "left_anti").select(
+        "poll_id", F.col("day").cast("string").alias("day"), one_line("body").alias("body")
     )
+    landed = new.mapInPandas(_write_objects(raw_root), MANIFEST_SCHEMA)
     landed.write.mode("append").parquet(f"{raw_root}/{MANIFEST}")
-    return landed
+    return landed_manifest(spark, raw_root)
 
 
 def read_raw_zone(spark: SparkSession, raw_root: str) -> DataFrame:
     """Landed bodies as ``(poll_id, body)``; one row per landed object."""
-    return (
-        spark.read.option("basePath", raw_root)
-        .option("pathGlobFilter", "part-*")
-        .text(f"{raw_root}/poll_id=*")
-        .select(F.col("poll_id").cast("string"), F.col("value").alias("body"))
+    raw = (
+        spark.read.option("pathGlobFilter", "*.json")
+        .option("recursiveFileLookup", "true")
+        .text(raw_root)
     )
+    name = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.json$", 1)
+    return raw.select(F.url_decode(name).alias("poll_id"), F.col("value").alias("body"))
 
 
 def overwrite_parquet(df: DataFrame, path: str) -> None:

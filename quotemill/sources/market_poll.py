@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from quotemill.session import ship_code
+
 FETCH_SCHEMA = (
     "collector string, lane string, chunk int, vs_currency string, requested_ids array<string>, "
     "poll_ts timestamp, http_status int, error string, body string"
@@ -80,6 +82,7 @@ def fetch_chunks(chunks: DataFrame, endpoint: str, timeout: float = 10.0) -> Dat
                 "collector", "lane", "chunk", "vs_currency", "requested_ids", "poll_ts", "http_status", "error", "body",
             ]).astype({"http_status": "Int32"})
 
+    ship_code(chunks.sparkSession)
     return chunks.mapInPandas(run, FETCH_SCHEMA)
 
 
