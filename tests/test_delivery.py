@@ -25,7 +25,8 @@ def test_jdbc_append_round_trip(spark):
     write_jdbc(rows, url, "FACTS", batchsize=1000, num_partitions=4, properties=DERBY)
     back = read_jdbc_facts(spark, url, "FACTS", "price_usd", "0", "2500", 4, DERBY)
     assert back.count() == 5000
-    r = back.where(F.col("coin_id") == "id7").first()
+    # Derby stores strings as CLOB, which it cannot compare, so filter on a number.
+    r = back.where(F.col("price_usd") == 7.0).first()
     assert r.market_cap_usd is None and r.price_usd == 7.0
 
 
