@@ -6,13 +6,15 @@ distinct rows ignoring ``load_date`` (NULL equals NULL, NaN equals NaN, as
 Spark groups), with a non-empty ``coin_id``, a ``source_timestamp`` and a
 positive numeric price.
 
-Partitioning. ``quotes`` shuffles once, by ``(coin_id, day)``. The
-de-duplication, the per-timestamp means and every daily or hourly reduction
-below group by keys that include ``coin_id`` and ``day``, so Spark reuses that
-partitioning and adds no further exchange. Keying by day as well as asset
-spreads a hot asset (one asset may hold a large share of all rows) over as
-many tasks as it has days. Later per-asset windows run on the daily tables,
-whose size is bounded by assets x calendar days, not by the number of quotes.
+Partitioning. ``quotes`` shuffles once, by ``(coin_id, source_timestamp)``:
+one group per asset and instant, so even an asset holding a large share of all
+rows is spread evenly. The de-duplication and the per-timestamp means group on
+keys that contain both columns, so they reuse that partitioning. Hourly and
+daily reductions (``last_mean``, candles, counts) use aggregates with a
+map-side partial step (``max_by``, ``min_by``, ``min``, ``max``, ``sum``), so
+each task sends at most one row per asset and period to the next shuffle.
+Later per-asset windows run on the daily tables, whose size is bounded by
+assets x calendar days, not by the number of quotes.
 """
 
 from __future__ import annotations
@@ -42,13 +44,14 @@ def quote_filter() -> Column:
 
 
 def quotes(facts: DataFrame) -> DataFrame:
-    """Distinct valid quotes with ``day`` (UTC date), partitioned by (coin_id, day)."""
+    """Distinct valid quotes with ``day`` (UTC date), hash-partitioned by
+    (coin_id, source_timestamp)."""
     q = (
         facts.where(quote_filter())
         .select(*QUOTE_COLUMNS)
         .withColumn("day", F.to_date("source_timestamp"))
     )
-    return q.repartition(*BUCKET).dropDuplicates([*QUOTE_COLUMNS, "day"])
+    return q.repartition("coin_id", "source_timestamp").dropDuplicates([*QUOTE_COLUMNS, "day"])
 
 
 def with_hour(q: DataFrame) -> DataFrame:

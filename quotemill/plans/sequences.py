@@ -1,9 +1,9 @@
 """Quote-to-quote analytics: returns, spikes, frozen prices and an hourly grid.
 
-These follow each asset's quotes in time order. They use the (asset, day)
-partitioning of ``operators.quotes`` and the blocked windows of
-``operators.sequence`` so that no single task has to hold a whole asset's
-history.
+These follow each asset's quotes in time order. Positions are numbered per
+(asset, hour) and offset by running counts of earlier hours, and windows run
+over fixed-size blocks of positions (``operators.sequence``), so no single
+task has to hold a whole asset's history or even a whole day of a hot asset.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ def _quotes(spark: SparkSession, root: str) -> DataFrame:
 def _points_with_previous(q: DataFrame) -> DataFrame:
     """Price points (mean price per asset and source time) with the previous
     point's time and price."""
-    pts = prefix_sum(qt.price_points(q), "coin_id", "day", ["source_timestamp"], name="pos")
+    pts = prefix_sum(qt.with_hour(qt.price_points(q)), "coin_id", "hour", ["source_timestamp"], name="pos")
     lb = with_lookback(pts.select("coin_id", "pos", "source_timestamp", "price"), "coin_id", "pos", 1)
     w = block_window("coin_id", "pos")
     return lb.select(
@@ -70,19 +70,19 @@ def price_spikes(spark: SparkSession, root: str, window: int = 48, threshold: fl
 def stale_quotes(spark: SparkSession, root: str, min_run: int = 3) -> DataFrame:
     """Runs of at least ``min_run`` consecutive quotes of an asset with exactly
     the same price (quotes ordered by time, then price)."""
-    q = _quotes(spark, root)
+    q = qt.with_hour(_quotes(spark, root))
     order = ["source_timestamp", "price_usd", "market_cap_usd", "volume_24h_usd", "coin_symbol"]
-    q = prefix_sum(q, "coin_id", "day", order, name="pos")
-    lb = with_lookback(q.select("coin_id", "day", "pos", "source_timestamp", "price_usd"), "coin_id", "pos", 1)
+    q = prefix_sum(q, "coin_id", "hour", order, name="pos")
+    lb = with_lookback(q.select("coin_id", "hour", "pos", "source_timestamp", "price_usd"), "coin_id", "pos", 1)
     w = block_window("coin_id", "pos")
     flagged = lb.select(
-        "coin_id", "day", "pos", "source_timestamp", "price_usd", "_halo",
+        "coin_id", "hour", "pos", "source_timestamp", "price_usd", "_halo",
         F.lag("price_usd").over(w).alias("prev_price"),
     ).where(~F.col("_halo"))
     starts = flagged.withColumn(
         "start", (F.col("prev_price").isNull() | (F.col("prev_price") != F.col("price_usd"))).cast("int")
     )
-    runs = prefix_sum(starts, "coin_id", "day", ["pos"], value=F.col("start"), name="run")
+    runs = prefix_sum(starts, "coin_id", "hour", ["pos"], value=F.col("start"), name="run")
     g = runs.groupBy("coin_id", "run").agg(
         F.min("source_timestamp").alias("run_start"),
         F.max("source_timestamp").alias("run_end"),

@@ -22,10 +22,15 @@ def exchange_inputs(text: str) -> list[str]:
     return re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]", text)
 
 
-def test_quote_analytics_shuffle_once(spark, sf001):
+def test_quote_analytics_shuffle_by_instant_then_partial_daily(spark, sf001):
     text = formatted(market.ohlc_daily(spark, sf001))
-    assert len(exchange_inputs(text)) == 1
-    assert "hashpartitioning(coin_id" in text and "day#" in text
+    parts = re.findall(r"hashpartitioning\(([^)]*)\)", text)
+    assert len(parts) == 2
+    assert parts[0].startswith("coin_id") and "source_timestamp" in parts[0]
+    assert "day" in parts[1]
+    tree = text.split("\n\n", 1)[0]
+    # the daily exchange sits on a partial aggregate, so it carries one row per asset-day per task
+    assert re.search(r"Exchange \(\d+\)\n\s*\+- HashAggregate", tree)
     scan = re.search(r"\(\d+\) Scan parquet[^\n]*\n(.*?)\n\n", text, re.S).group(1)
     assert "load_date" not in scan.split("ReadSchema:")[1]
     assert "IsNotNull(source_timestamp)" in scan and "GreaterThan(price_usd,0.0)" in scan
