@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.measures import clean_symbol, is_number, is_unclean_symbol, nan_to_null
+from quotemill.functions.measures import clean_symbol, is_number, is_unclean_symbol
 from quotemill.functions.timestamps import to_wall_time
 from quotemill.operators import topk
 from quotemill.schemas import FACT_COLUMNS, FACT_DEFINITION, MEASURES
 from quotemill.session import read_table, use_utc
+from quotemill.sinks.facts import to_fact_rows
 
 
 def _facts(spark: SparkSession, root: str) -> DataFrame:
@@ -66,28 +67,9 @@ def all_null_gate(spark: SparkSession, root: str) -> DataFrame:
 
 # -- stacking and conversion ---------------------------------------------------
 
-def as_fact_rows(staged: DataFrame) -> DataFrame:
-    """Processed-zone rows as the fact table stores them: NaN measures as NULL,
-    both times as UTC wall time, missing time columns as NULL, by name."""
-    cols = []
-    for c in FACT_COLUMNS:
-        if c not in staged.columns:
-            dtype = "timestamp_ntz" if c in ("source_timestamp", "load_date") else "string"
-            cols.append(F.lit(None).cast(dtype).alias(c))
-        elif c in MEASURES:
-            cols.append(nan_to_null(F.col(c)).alias(c))
-        elif c in ("source_timestamp", "load_date"):
-            cols.append(to_wall_time(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return staged.select(*cols)
-
-
 def stack_by_name(facts: DataFrame, staged: DataFrame) -> DataFrame:
     """Both inputs in one bag, matched by column name, times aligned to UTC wall time."""
-    aligned = staged.withColumns(
-        {c: to_wall_time(F.col(c)) for c in ("source_timestamp", "load_date") if c in staged.columns}
-    )
+    aligned = with_wall_times(staged)
     return facts.withColumn("origin", F.lit("market_facts")).unionByName(
         aligned.withColumn("origin", F.lit("staged_quotes")), allowMissingColumns=True
     )
@@ -248,7 +230,7 @@ def diff_staged(facts: DataFrame, staged: DataFrame) -> DataFrame:
     """Keys present on both sides with exactly one measure triple each and
     different values; ``changed`` names the measures that differ."""
     f = _one_triple(facts, "f")
-    s = _one_triple(as_fact_rows_keep_nan(staged), "s")
+    s = _one_triple(with_wall_times(staged), "s")
     j = f.join(s, MATCH_KEY)
     changed = F.filter(
         F.array(*[F.when(~F.col(f"f_{m}").eqNullSafe(F.col(f"s_{m}")), F.lit(m)) for m in MEASURES]),
@@ -267,7 +249,7 @@ def diff_staged(facts: DataFrame, staged: DataFrame) -> DataFrame:
     return out.where(F.size("changed") > 0)
 
 
-def as_fact_rows_keep_nan(staged: DataFrame) -> DataFrame:
+def with_wall_times(staged: DataFrame) -> DataFrame:
     """Processed-zone rows with times as UTC wall time; values unchanged."""
     return staged.withColumns(
         {c: to_wall_time(F.col(c)) for c in ("source_timestamp", "load_date") if c in staged.columns}
@@ -282,7 +264,7 @@ def merge_staged(facts: DataFrame, staged: DataFrame) -> DataFrame:
     """Upsert by (coin_id, source_timestamp): fact rows whose key matches a
     staged row are replaced by all staged rows of that key; unmatched fact
     rows stay; staged rows with a NULL source time are always added."""
-    s = as_fact_rows(staged)
+    s = to_fact_rows(staged)
     keys = s.where(F.col("source_timestamp").isNotNull()).select(*MATCH_KEY).distinct()
     kept = facts.select(*FACT_COLUMNS).join(keys, MATCH_KEY, "left_anti")
     return kept.unionByName(s)

@@ -51,7 +51,7 @@ def ingest(log: DataFrame, raw_root: str) -> DataFrame:
 
 def raw_root_for(spark: SparkSession, root: str) -> str:
     """The raw zone of the pipeline fed from the tables in ``root``."""
-    return f"{work_dir(spark, 'pipeline', stable_run(root))}/raw_zone"
+    return f"{work_dir(spark, 'pipeline', stable_run(root))}/landing"
 
 
 def ingest_job(spark: SparkSession, root: str, raw_root: str | None = None) -> DataFrame:

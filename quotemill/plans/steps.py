@@ -42,20 +42,6 @@ def fact_table_scan(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "market_facts").select(*FACT_COLUMNS)
 
 
-def read_jdbc_facts(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
-                    lower: str | None = None, upper: str | None = None, num_partitions: int = 8,
-                    properties: dict | None = None) -> DataFrame:
-    """The fact table from a relational database, read in ``num_partitions``
-    ranges of ``partition_column`` so the scan is spread over executors."""
-    r = spark.read.format("jdbc").option("url", url).option("dbtable", table).option("preferTimestampNTZ", "true")
-    if partition_column:
-        r = (r.option("partitionColumn", partition_column).option("lowerBound", lower)
-             .option("upperBound", upper).option("numPartitions", num_partitions))
-    for k, v in (properties or {}).items():
-        r = r.option(k, v)
-    return r.load()
-
-
 def raw_json_landing(spark: SparkSession, root: str) -> DataFrame:
     """Land every storable response as its own raw object and read the raw zone
     back as (poll_id, body)."""

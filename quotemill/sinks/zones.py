@@ -8,10 +8,14 @@ URI names), each to a temporary name and then renamed, so a retried task
 rewrites the same object with the same content. Day folders keep listings
 short: reading the zone lists one folder per day, not one per poll.
 
-A manifest (``<raw_root>/_landed``, Parquet) records what landed. A run lands
-only polls missing from the manifest and appends its rows after the objects
-are written, so a rerun never lands a poll twice and a run that died half-way
-is completed by the next one.
+A manifest (``<raw_root>/_landed``, Parquet, partitioned by day) records what
+landed: poll id, object location and the body itself. A run lands only polls
+missing from the manifest and appends its rows in the same pass that writes the
+objects, so a rerun never lands a poll twice and a run that died half-way is
+completed by the next one. Because it holds the bodies, the manifest doubles as
+a columnar landing log: full-refresh staging reads it (large Parquet files)
+instead of opening every small object, while the objects stay the raw zone of
+record for crawlers and other readers.
 
 Processed zone: Parquet, replaced as a whole by a full refresh or appended to
 by an incremental run.
@@ -30,7 +34,7 @@ from pyspark.sql import functions as F
 from quotemill.session import ship_code
 
 MANIFEST = "_landed"
-MANIFEST_SCHEMA = "poll_id string, location string"
+MANIFEST_SCHEMA = "poll_id string, location string, day string, body string"
 
 
 def one_line(body) -> F.Column:
@@ -82,7 +86,9 @@ def _write_objects(raw_root: str):
                     out.write(body.encode("utf-8"))
                 filesystem.move(tmp, final)
                 locations.append(f"{raw_root}/day={day}/{object_name(pid)}")
-            yield pd.DataFrame({"poll_id": pdf["poll_id"], "location": locations})
+            yield pd.DataFrame(
+                {"poll_id": pdf["poll_id"], "location": locations, "day": pdf["day"], "body": pdf["body"]}
+            )
 
     return run
 
@@ -98,8 +104,14 @@ def land_bodies(bodies: DataFrame, raw_root: str) -> DataFrame:
         "poll_id", F.col("day").cast("string").alias("day"), one_line("body").alias("body")
     )
     landed = new.mapInPandas(_write_objects(raw_root), MANIFEST_SCHEMA)
-    landed.write.mode("append").parquet(f"{raw_root}/{MANIFEST}")
-    return landed_manifest(spark, raw_root)
+    landed.write.mode("append").partitionBy("day").parquet(f"{raw_root}/{MANIFEST}")
+    return landed_manifest(spark, raw_root).select("poll_id", "location")
+
+
+def read_landing_log(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Landed bodies as ``(poll_id, body)`` from the manifest (one row per
+    landed poll), the columnar twin of ``read_raw_zone``."""
+    return landed_manifest(spark, raw_root).select("poll_id", "body")
 
 
 def read_raw_zone(spark: SparkSession, raw_root: str) -> DataFrame:

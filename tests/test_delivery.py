@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from quotemill.plans.steps import read_jdbc_facts
+from quotemill.sources.jdbc import read_jdbc_facts
 from quotemill.sinks.facts import to_fact_rows, write_jdbc
 from quotemill.sources.market_poll import fetch_chunks, register, watchlist_chunks
 from tests.builders import staged

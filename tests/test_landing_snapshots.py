@@ -19,7 +19,7 @@ from quotemill.plans.snapshots import (
     write_daily_csv,
 )
 from quotemill.schemas import SNAPSHOT_SCHEMA
-from quotemill.sinks.zones import landed_manifest, read_raw_zone
+from quotemill.sinks.zones import landed_manifest, read_landing_log, read_raw_zone
 from tests.builders import poll, polls
 
 # Made-up responses, one pretty-printed and one with a NaN price.
@@ -57,6 +57,8 @@ def test_ingest_lands_each_storable_response_once(spark, scratch):
     assert sorted((r.poll_id, r.status) for r in again) == sorted((r.poll_id, r.status) for r in status.values())
     assert read_raw_zone(spark, raw_root).count() == 3
     assert landed_manifest(spark, raw_root).count() == 3
+    log_rows = sorted(tuple(r) for r in read_landing_log(spark, raw_root).collect())
+    assert log_rows == sorted(tuple(r) for r in read_raw_zone(spark, raw_root).collect())
 
 
 def test_stage_from_raw_zone_fills_absent_source_time(spark, scratch):
