@@ -108,3 +108,15 @@ def test_listing_queries(spark, scratch):
     assert keys == ["processed/fact_market_data/part-0.parquet", "processed/fact_market_data/sub/part-1.parquet"]
     rec = {(r.day.isoformat()): (r.logged, r.listed, r.difference) for r in objects.count_reconcile(spark, root).collect()}
     assert rec == {"2024-03-01": (2, 2, 0), "2024-03-02": (1, 0, 1)}
+
+
+def test_cross_collector_spread(spark, scratch):
+    rows = [
+        poll("a", 1, '[{"id":"alpha","current_price":100.0},{"id":"alpha","current_price":102.0}]'),
+        poll("b", 5, '[{"id":"alpha","current_price":110.0},{"id":"beta","current_price":0}]', collector="edge-02"),
+        poll("c", 7, '[{"id":"alpha","current_price":1.0}]', collector="edge-03", currency="eur"),
+        poll("d", 65, '[{"id":"alpha","current_price":120.0}]'),
+    ]
+    got = [(r.coin_id, r.hour.hour, r.collectors, r.min_price, r.max_price, round(r.spread, 9))
+           for r in fh.cross_collector_spread(spark, _root(spark, scratch, rows)).collect()]
+    assert got == [("alpha", 0, 2, 101.0, 110.0, round(110 / 101 - 1, 9))]
