@@ -77,6 +77,9 @@ def correlations(returns: DataFrame, min_days: int = 20, days_per_block: int = 3
     hash; each row goes to the tile pairs that include its tile.
     """
     ship_code(returns.sparkSession)
+    # Daily returns are small (assets x days); materialise them once in the
+    # shared checkpoint folder so counting assets does not rerun the pipeline.
+    returns = materialise(returns)
     n_assets = returns.select("coin_id").distinct().count()
     tiles = max(1, math.ceil(n_assets / assets_per_tile))
     r = returns.withColumn("_tile", F.pmod(F.xxhash64("coin_id"), F.lit(tiles)).cast("int")).withColumn(
@@ -98,6 +101,15 @@ def correlations(returns: DataFrame, min_days: int = 20, days_per_block: int = 3
     )
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Write a small intermediate table to the shared checkpoint folder and
+    read it back, cutting the lineage (survives executor loss, unlike a cache)."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/quotemill/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def pairwise_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of daily log returns for every asset pair with at least 20 common days."""
     return correlations(_log_returns(spark, root))
@@ -111,13 +123,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     and one aggregate, checkpointed to the shared checkpoint folder so the
     lineage stays one round long and a lost executor costs one round.
     """
-    spark = nodes.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/quotemill/checkpoints")
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
-    labels = nodes.select(F.col("node"), F.col("node").alias("label"))
+    labels = materialise(nodes.select(F.col("node"), F.col("node").alias("label")))
     while True:
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), F.col("label").alias("offer")
@@ -134,7 +143,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def correlation_clusters(spark: SparkSession, root: str, min_days: int = 20, threshold: float = 0.8) -> DataFrame:
     """Connected groups of assets linked by correlation >= ``threshold`` over at
     least ``min_days`` common return days; cluster = smallest member id."""
-    r = _log_returns(spark, root)
+    r = materialise(_log_returns(spark, root))
     nodes = r.select(F.col("coin_id").alias("node")).distinct()
     links = correlations(r, min_days).where(F.col("correlation") >= threshold).select(
         F.col("coin_a").alias("a"), F.col("coin_b").alias("b")
@@ -168,7 +177,7 @@ def asset_kmeans(spark: SparkSession, root: str, k: int = 4, seed: int = 11) ->
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 
-    feats = risk_features(spark, root)
+    feats = materialise(risk_features(spark, root))
     cols = ["volatility", "mean_return", "log_cap"]
     imputed = [f"{c}_i" for c in cols]
     pipe = Pipeline(stages=[
@@ -213,9 +222,9 @@ def fit_direction_model(features: DataFrame, train_fraction: float = 0.8):
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import Imputer, VectorAssembler
 
-    labelled = features.withColumn(
+    labelled = materialise(features.withColumn(
         "label", F.when(F.col("next_return").isNotNull(), (F.col("next_return") > 0).cast("double"))
-    )
+    ))
     bounds = labelled.agg(F.min(F.unix_date("day")).alias("lo"), F.max(F.unix_date("day")).alias("hi")).first()
     cut = bounds["lo"] + int((bounds["hi"] - bounds["lo"]) * train_fraction) if bounds["lo"] is not None else 0
     split = F.when(F.unix_date("day") <= cut, "train").otherwise("test")
