@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.plans.facts import gate_report
+from quotemill.plans.objects import scan_parquet_prefix
 from quotemill.schemas import MEASURES
 from quotemill.sinks.facts import status_row, to_fact_rows, write_table
 
@@ -49,3 +50,9 @@ def load_facts(
     except Exception:
         return status_row(spark, "failed", 1, 0, [])
     return status_row(spark, "loaded", 0, rows, [])
+
+
+def load_folder(spark: SparkSession, folder: str, target: str, mode: str = "append") -> DataFrame:
+    """Load every '.parquet' file below ``folder`` (any depth, schemas merged).
+    A missing folder, or one without data files, is an empty load."""
+    return load_facts(scan_parquet_prefix(spark, folder), target, mode, spark=spark)
