@@ -24,7 +24,9 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+import time
+
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from quotemill.session import ship_code
 
@@ -109,8 +111,49 @@ class _Reader(DataSourceReader):
         yield (sent, partition.index, partition.ids, status, error, body)
 
 
+class _Tick(InputPartition):
+    def __init__(self, tick: int, index: int, ids: list[str]):
+        self.tick = tick
+        self.index = index
+        self.ids = ids
+
+
+class _StreamReader(DataSourceStreamReader):
+    """A poll per timer tick: the offset is the tick number (``interval``
+    seconds since the epoch); each micro-batch polls once, for its latest tick,
+    one partition per chunk. Missed ticks are not polled late: a quote poll
+    describes the moment it is made."""
+
+    def __init__(self, options: dict):
+        self.batch = _Reader(options)
+        self.interval = float(options.get("interval", "600"))
+
+    def _now(self) -> int:
+        return int(time.time() // self.interval)
+
+    def initialOffset(self) -> dict:
+        return {"tick": self._now() - 1}
+
+    def latestOffset(self) -> dict:
+        return {"tick": self._now()}
+
+    def partitions(self, start: dict, end: dict):
+        if end["tick"] <= start["tick"]:
+            return []
+        return [_Tick(end["tick"], c.index, c.ids) for c in self.batch.partitions()]
+
+    def read(self, partition: _Tick):
+        sent = dt.datetime.now(dt.timezone.utc)
+        status, body, error = fetch(self.batch.endpoint, partition.ids, self.batch.currency, self.batch.timeout)
+        yield (sent, partition.index, partition.ids, status, error, body)
+
+    def commit(self, end: dict) -> None:
+        return None
+
+
 class MarketQuotesSource(DataSource):
-    """``spark.read.format("market_quotes").option("ids", "a,b").option("endpoint", url)``."""
+    """``spark.read.format("market_quotes").option("ids", "a,b").option("endpoint", url)``;
+    ``spark.readStream`` with the same options and ``interval`` (seconds) polls on a timer."""
 
     @classmethod
     def name(cls) -> str:
@@ -122,6 +165,9 @@ class MarketQuotesSource(DataSource):
     def reader(self, schema) -> DataSourceReader:
         return _Reader(self.options)
 
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return _StreamReader(self.options)
+
 
 def register(spark) -> None:
     spark.dataSource.register(MarketQuotesSource)

@@ -59,3 +59,22 @@ def test_watchlist_chunks_and_fetch(spark, scratch):
     assert got == [(0, ["coin0", "coin1", "coin2", "coin4"]), (1, ["coin5", "coin6"])]
     fetched = fetch_chunks(chunks, f"file://{path}").collect()
     assert len(fetched) == 2 and all(r.http_status == 200 and r.body == "[]" for r in fetched)
+
+
+def test_polling_stream_lands_responses(spark, scratch):
+    # A made-up stored response served instead of the provider.
+    path = os.path.join(scratch, "response.json")
+    with open(path, "w") as f:
+        f.write('[{"id":"alpha","current_price":1.5}]')
+    register(spark)
+    stream = (spark.readStream.format("market_quotes").option("ids", "alpha,beta,gamma")
+              .option("chunk_size", "2").option("interval", "1").option("endpoint", f"file://{path}").load())
+    q = (stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck")
+         .trigger(processingTime="1 second").start(f"{scratch}/out"))
+    try:
+        q.awaitTermination(6)
+    finally:
+        q.stop()
+    got = spark.read.parquet(f"{scratch}/out")
+    assert got.count() >= 2 and got.count() % 2 == 0
+    assert got.where("http_status != 200").count() == 0
