@@ -46,17 +46,6 @@ def body_kind(body) -> Column:
     )
 
 
-def record_units(body, kind) -> Column:
-    """What a JSON reader makes records of: each element of an array, an object
-    as one record, and an unparseable body as one empty record."""
-    b, k = _col(body), _col(kind)
-    return (
-        F.when(k == ARRAY, body_elements(b))
-        .when(k == OBJECT, F.array(b))
-        .otherwise(F.array(F.lit(None).cast("string")))
-    )
-
-
 def parse_element(element) -> Column:
     """Parse one element with the fixed six-field raw schema.
 
@@ -75,7 +64,3 @@ def element_fields(element) -> Column:
     """
     return F.from_json(_col(element), "map<string,string>")
 
-
-def element_count(body, kind) -> Column:
-    """Number of array elements (0 for anything but an array)."""
-    return F.when(_col(kind) == ARRAY, F.size(body_elements(_col(body)))).otherwise(F.lit(0))

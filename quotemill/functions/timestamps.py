@@ -54,11 +54,6 @@ def to_wall_time(instant) -> Column:
     return _col(instant).cast("timestamp_ntz")
 
 
-def to_instant(wall) -> Column:
-    """UTC wall time to an instant (timestamp). Requires a UTC session."""
-    return _col(wall).cast("timestamp")
-
-
 def poll_stamp_instant(poll_id) -> Column:
     """The poll time to the second encoded at the end of a poll id."""
     stamp = F.regexp_extract(_col(poll_id), r"(\d{4}-\d{2}-\d{2}-\d{2}-\d{2}-\d{2})", 1)

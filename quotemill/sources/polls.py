@@ -15,20 +15,6 @@ from pyspark.sql import functions as F
 
 from quotemill.functions import json_body as jb
 
-POLL_COLUMNS = [
-    "poll_id",
-    "collector",
-    "lane",
-    "poll_ts",
-    "vs_currency",
-    "requested_ids",
-    "http_status",
-    "error",
-    "body",
-    "landed_at",
-]
-
-
 def classify(poll_log: DataFrame) -> DataFrame:
     """Add ``elements`` (array elements as text, parsed once), ``kind`` (body
     shape) and ``ok`` (status 200 with a JSON array)."""
