@@ -56,6 +56,21 @@ def parse_element(element) -> Column:
     return F.from_json(_col(element), RAW_SCHEMA)
 
 
+def scalar_id(element, id_text) -> Column:
+    """The id only when the JSON value is a string or a number; an object, an
+    array or a boolean id counts as no id. Spark's string parsing turns those
+    into text, so text that looks like one is checked with a typed parse (the
+    check runs only for such text)."""
+    e, t = _col(element), _col(id_text)
+    looks = t.rlike(r"^(\{|\[|true$|false$)")
+    typed = (
+        F.from_json(e, "struct<id:boolean>")["id"].isNotNull()
+        | F.from_json(e, "struct<id:map<string,string>>")["id"].isNotNull()
+        | F.from_json(e, "struct<id:array<string>>")["id"].isNotNull()
+    )
+    return F.when(looks & typed, F.lit(None).cast("string")).otherwise(t)
+
+
 def element_fields(element) -> Column:
     """The element's fields as text when it is a JSON object, else NULL.
 

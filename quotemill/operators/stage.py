@@ -63,9 +63,10 @@ def raw_records(polls: DataFrame, keep: list[str]) -> DataFrame:
     units = record_units(F.col("kind"), F.col("elements"), F.col("body"))
     exploded = polls.select(*keep, F.posexplode(units).alias("element_index", "element"))
     parsed = jb.parse_element(F.col("element"))
-    return exploded.select(
-        *keep, "element_index", *[parsed[f].alias(f) for f in RAW_FIELDS]
-    )
+    fields = [
+        (jb.scalar_id(F.col("element"), parsed[f]) if f == "id" else parsed[f]).alias(f) for f in RAW_FIELDS
+    ]
+    return exploded.select(*keep, "element_index", *fields)
 
 
 def stage_rename(raw: DataFrame) -> DataFrame:

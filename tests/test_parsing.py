@@ -91,3 +91,14 @@ def test_element_fields_distinguish_absent_and_null(spark):
         F.map_contains_key("m", "a").alias("has_a"), F.map_contains_key("m", "c").alias("has_c")
     ).first()
     assert r.has_a is True and r.has_c is False
+
+
+def test_only_string_or_number_ids_count(spark):
+    # Made-up elements with ids of every JSON type.
+    body = ('[{"id":true},{"id":{"a":1}},{"id":[1]},{"id":"true"},{"id":"{x}"},{"id":7},{"id":null},'
+            '{"id":"alpha","roi":{"id":{"b":2}}}]')
+    log = polls(spark, [poll("a", 0, body)])
+    got = sorted(str(r.id) for r in scan_raw_bodies(log).collect())
+    assert got == sorted(["None", "None", "None", "true", "{x}", "7", "None", "alpha"])
+    staged = sorted(r.coin_id for r in stage_polls(log, run_ts="2024-06-01T00:00:00Z").collect())
+    assert staged == ["7", "alpha", "true", "{x}"]
