@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from quotemill.schemas import RAW_SCHEMA
 
+# Strict JSON apart from the NaN token the provider sends: no single-quoted
+# strings (Spark's parser accepts them by default).
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+
 ARRAY = "array"
 OBJECT = "object"
 INVALID = "invalid"
@@ -25,14 +29,28 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parse_json(text, schema) -> Column:
+    """``from_json`` with the strict options above."""
+    return F.from_json(_col(text), schema, JSON_OPTIONS)
+
+
+def ends_with(text, closing: str) -> Column:
+    """True when the text's last non-blank character is ``closing``: the parser
+    stops after the first complete value, so trailing text is caught here."""
+    return F.regexp_replace(_col(text), r"\s+$", "").endswith(closing)
+
+
 def body_elements(body) -> Column:
-    """The body's array elements as JSON text; NULL unless the body is an array."""
-    return F.from_json(_col(body), "array<string>")
+    """The body's array elements as JSON text; NULL unless the body is one
+    JSON array (nothing after the closing bracket)."""
+    b = _col(body)
+    return F.when(ends_with(b, "]"), parse_json(b, "array<string>"))
 
 
 def body_object(body) -> Column:
-    """The body as a map of field to text when it is a JSON object, else NULL."""
-    return F.from_json(_col(body), "map<string,string>")
+    """The body as a map of field to text when it is one JSON object, else NULL."""
+    b = _col(body)
+    return F.when(ends_with(b, "}"), parse_json(b, "map<string,string>"))
 
 
 def body_kind(body) -> Column:
@@ -53,7 +71,7 @@ def parse_element(element) -> Column:
     fields; measures are doubles only when the JSON value is a number (NaN
     kept), otherwise NULL. Keys match case-sensitively.
     """
-    return F.from_json(_col(element), RAW_SCHEMA)
+    return parse_json(element, RAW_SCHEMA)
 
 
 def scalar_id(element, id_text) -> Column:
@@ -64,9 +82,9 @@ def scalar_id(element, id_text) -> Column:
     e, t = _col(element), _col(id_text)
     looks = t.rlike(r"^(\{|\[|true$|false$)")
     typed = (
-        F.from_json(e, "struct<id:boolean>")["id"].isNotNull()
-        | F.from_json(e, "struct<id:map<string,string>>")["id"].isNotNull()
-        | F.from_json(e, "struct<id:array<string>>")["id"].isNotNull()
+        parse_json(e, "struct<id:boolean>")["id"].isNotNull()
+        | parse_json(e, "struct<id:map<string,string>>")["id"].isNotNull()
+        | parse_json(e, "struct<id:array<string>>")["id"].isNotNull()
     )
     return F.when(looks & typed, F.lit(None).cast("string")).otherwise(t)
 
@@ -77,5 +95,5 @@ def element_fields(element) -> Column:
     A JSON null value maps to NULL, so ``element_at(fields, k)`` is NULL both
     for an absent key and for a null value.
     """
-    return F.from_json(_col(element), "map<string,string>")
+    return parse_json(element, "map<string,string>")
 

@@ -102,3 +102,11 @@ def test_only_string_or_number_ids_count(spark):
     assert got == sorted(["None", "None", "None", "true", "{x}", "7", "None", "alpha"])
     staged = sorted(r.coin_id for r in stage_polls(log, run_ts="2024-06-01T00:00:00Z").collect())
     assert staged == ["7", "alpha", "true", "{x}"]
+
+
+def test_strict_json_bodies(spark):
+    # Made-up bodies that a lenient parser would accept.
+    df = spark.createDataFrame(
+        [("[{'id':'a'}]",), ('[{"id":"a"}] trailing',), ('[{"id":"a"}]\n',), ('{"a":1} x',), ('{"a":1}  ',)], "body string"
+    )
+    assert [r[0] for r in df.select(jb.body_kind("body")).collect()] == ["invalid", "invalid", "array", "invalid", "object"]
