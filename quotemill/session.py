@@ -52,6 +52,22 @@ def read_table(spark: SparkSession, root: str, name: str):
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def filesystem_for(location: str):
+    """A pyarrow filesystem and path for a folder given as a plain path, a
+    ``file:`` URI (with or without ``//``) or any other URI pyarrow knows
+    (``hdfs://``, ``s3://``, ``gs://``, ...)."""
+    from pyarrow import fs
+
+    if "://" in location and not location.startswith("file://"):
+        return fs.FileSystem.from_uri(location)
+    path = location
+    if path.startswith("file://"):
+        path = path[len("file://"):]
+    elif path.startswith("file:"):
+        path = path[len("file:"):]
+    return fs.LocalFileSystem(), path
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -71,8 +87,6 @@ def ship_code(spark: SparkSession) -> None:
     import os
     import zipfile
 
-    from pyarrow import fs
-
     import quotemill
 
     pkg = os.path.dirname(quotemill.__file__)
@@ -84,8 +98,7 @@ def ship_code(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     target = f"{shared_dir(spark)}/quotemill/code/{app}/quotemill.zip"
-    uri = target if "://" in target else f"file://{target}"
-    filesystem, path = fs.FileSystem.from_uri(uri)
+    filesystem, path = filesystem_for(target)
     filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
     with filesystem.open_output_stream(path) as out:
         out.write(buf.getvalue())

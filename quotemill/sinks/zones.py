@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.session import ship_code
+from quotemill.session import filesystem_for, ship_code
 
 MANIFEST = "_landed"
 MANIFEST_SCHEMA = "poll_id string, location string, day string, body string"
@@ -69,9 +69,7 @@ def landed_manifest(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def _write_objects(raw_root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs
-
-        filesystem, base = fs.FileSystem.from_uri(raw_root if "://" in raw_root else f"file://{raw_root}")
+        filesystem, base = filesystem_for(raw_root)
         made: set[str] = set()
         for pdf in batches:
             locations = []

@@ -132,3 +132,15 @@ def test_latest_snapshot_run_per_day(spark):
     ]
     got = {r.coin_id: r.price_usd for r in latest_runs(_snap(spark, rows)).collect()}
     assert got == {"alpha": 3.0, "beta": 4.0}
+
+
+def test_folders_given_as_paths_or_file_uris(spark, scratch):
+    from quotemill.session import filesystem_for
+
+    for loc in (scratch, f"file:{scratch}", f"file://{scratch}"):
+        fs_, path = filesystem_for(loc)
+        assert path == scratch and type(fs_).__name__ == "LocalFileSystem"
+    log = polls(spark, [poll("a", 0, PRETTY)])
+    raw_root = f"file:{scratch}/raw"
+    ingest(log, raw_root)
+    assert [r.poll_id.rsplit("-", 1)[1] for r in read_raw_zone(spark, raw_root).collect()] == ["a"]
