@@ -1,0 +1 @@
+"""Column expressions: JSON response bodies, ISO 8601 timestamps and measure checks."""

@@ -1,0 +1,2 @@
+"""Reusable DataFrame -> DataFrame steps: staging, quotes and daily values,
+skew-safe sequences and ordered limits."""

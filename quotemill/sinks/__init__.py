@@ -1,0 +1,2 @@
+"""Writers: the raw zone and its landing manifest, the processed zone and the
+fact table."""

@@ -1,0 +1 @@
+"""Readers: the poll log, the quote provider (batch and stream) and JDBC."""

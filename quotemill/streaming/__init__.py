@@ -1,0 +1 @@
+"""Structured Streaming versions of ingest, de-duplication and monitoring."""
