@@ -67,6 +67,12 @@ def landed_manifest(spark: SparkSession, raw_root: str) -> DataFrame:
         raise
 
 
+def write_objects(raw_root: str):
+    """A ``mapInPandas`` function writing each ``(poll_id, day, body)`` row as
+    its object and returning the manifest rows."""
+    return _write_objects(raw_root)
+
+
 def _write_objects(raw_root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, base = filesystem_for(raw_root)
