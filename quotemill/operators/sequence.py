@@ -69,3 +69,33 @@ def with_lookback(
 
 def block_window(key: str, pos: str) -> Window:
     return Window.partitionBy(key, "_block").orderBy(pos)
+
+
+def with_previous(
+    df: DataFrame,
+    key: str,
+    bucket: str,
+    order: list[str],
+    cols: list[str],
+    prefix: str = "prev_",
+) -> DataFrame:
+    """Add the previous row's ``cols`` (in ``order`` within each key) without a
+    window over the whole key: a lag inside each (key, bucket), and for the
+    first row of a bucket the last row of the key's latest earlier bucket,
+    taken from a per-bucket summary (one row per bucket, combined map-side)."""
+    w = Window.partitionBy(key, bucket).orderBy(*order)
+    local = df.withColumn("_first", F.row_number().over(w) == 1)
+    for c in cols:
+        local = local.withColumn(f"{prefix}{c}", F.lag(c).over(w))
+    last = df.groupBy(key, bucket).agg(
+        F.max_by(F.struct(*cols), F.struct(*order)).alias("_last")
+    )
+    prev_bucket = last.select(
+        key, bucket, F.lag("_last").over(Window.partitionBy(key).orderBy(bucket)).alias("_prev_bucket")
+    )
+    out = local.join(prev_bucket, [key, bucket])
+    for c in cols:
+        out = out.withColumn(
+            f"{prefix}{c}", F.when(F.col("_first"), F.col(f"_prev_bucket.{c}")).otherwise(F.col(f"{prefix}{c}"))
+        )
+    return out.drop("_first", "_prev_bucket")

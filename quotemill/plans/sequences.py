@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators import quotes as qt
-from quotemill.operators.sequence import block_window, prefix_sum, with_lookback
+from quotemill.operators.sequence import block_window, prefix_sum, with_lookback, with_previous
 from quotemill.session import read_table, use_utc
 
 
@@ -36,7 +36,9 @@ def _points_with_previous(q: DataFrame) -> DataFrame:
 
 def poll_returns(spark: SparkSession, root: str) -> DataFrame:
     """Each asset's return from one quote time to the next."""
-    p = _points_with_previous(_quotes(spark, root)).where(F.col("prev_timestamp").isNotNull())
+    pts = qt.with_hour(qt.price_points(_quotes(spark, root)))
+    p = with_previous(pts, "coin_id", "hour", ["source_timestamp"], ["source_timestamp", "price"])
+    p = p.withColumnRenamed("prev_source_timestamp", "prev_timestamp").where(F.col("prev_timestamp").isNotNull())
     return p.select(
         "coin_id", "source_timestamp", "prev_timestamp", "price",
         (F.col("price") / F.col("prev_price") - 1).alias("simple_return"),
@@ -72,17 +74,11 @@ def stale_quotes(spark: SparkSession, root: str, min_run: int = 3) -> DataFrame:
     the same price (quotes ordered by time, then price)."""
     q = qt.with_hour(_quotes(spark, root))
     order = ["source_timestamp", "price_usd", "market_cap_usd", "volume_24h_usd", "coin_symbol"]
-    q = prefix_sum(q, "coin_id", "hour", order, name="pos")
-    lb = with_lookback(q.select("coin_id", "hour", "pos", "source_timestamp", "price_usd"), "coin_id", "pos", 1)
-    w = block_window("coin_id", "pos")
-    flagged = lb.select(
-        "coin_id", "hour", "pos", "source_timestamp", "price_usd", "_halo",
-        F.lag("price_usd").over(w).alias("prev_price"),
-    ).where(~F.col("_halo"))
+    flagged = with_previous(q, "coin_id", "hour", order, ["price_usd"])
     starts = flagged.withColumn(
-        "start", (F.col("prev_price").isNull() | (F.col("prev_price") != F.col("price_usd"))).cast("int")
+        "start", (F.col("prev_price_usd").isNull() | (F.col("prev_price_usd") != F.col("price_usd"))).cast("int")
     )
-    runs = prefix_sum(starts, "coin_id", "hour", ["pos"], value=F.col("start"), name="run")
+    runs = prefix_sum(starts, "coin_id", "hour", order, value=F.col("start"), name="run")
     g = runs.groupBy("coin_id", "run").agg(
         F.min("source_timestamp").alias("run_start"),
         F.max("source_timestamp").alias("run_end"),

@@ -46,3 +46,13 @@ def test_lookback_with_small_blocks_matches_plain_window(spark):
                      F.count("v").over(plain.rowsBetween(-width, -1)).alias("n"),
                      F.lag("v").over(plain).alias("prev"))
     assert sorted(got.drop("_halo").collect()) == sorted(want.collect())
+
+
+def test_previous_row_across_buckets_matches_plain_lag(spark):
+    from quotemill.operators.sequence import with_previous
+
+    df = spark.createDataFrame(_rows(), "k string, day date, t int, v double")
+    got = with_previous(df, "k", "day", ["t"], ["t", "v"]).select("k", "t", "prev_t", "prev_v")
+    plain = Window.partitionBy("k").orderBy("t")
+    want = df.select("k", "t", F.lag("t").over(plain).alias("prev_t"), F.lag("v").over(plain).alias("prev_v"))
+    assert sorted(got.collect()) == sorted(want.collect())
