@@ -36,7 +36,9 @@ def parse_json(text, schema) -> Column:
 
 def ends_with(text, closing: str) -> Column:
     """True when the text's last non-blank character is ``closing``: the parser
-    stops after the first complete value, so trailing text is caught here."""
+    stops after the first complete value, so trailing text is caught here. The
+    check gates the parser's input (not its output), so the parse stays one
+    expression that Spark evaluates once per row however often it is used."""
     return F.regexp_replace(_col(text), r"\s+$", "").endswith(closing)
 
 
@@ -44,13 +46,13 @@ def body_elements(body) -> Column:
     """The body's array elements as JSON text; NULL unless the body is one
     JSON array (nothing after the closing bracket)."""
     b = _col(body)
-    return F.when(ends_with(b, "]"), parse_json(b, "array<string>"))
+    return parse_json(F.when(ends_with(b, "]"), b), "array<string>")
 
 
 def body_object(body) -> Column:
     """The body as a map of field to text when it is one JSON object, else NULL."""
     b = _col(body)
-    return F.when(ends_with(b, "}"), parse_json(b, "map<string,string>"))
+    return parse_json(F.when(ends_with(b, "}"), b), "map<string,string>")
 
 
 def body_kind(body) -> Column:
