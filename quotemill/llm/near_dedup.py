@@ -28,20 +28,20 @@ from quotemill.session import read_table
 
 SIMILARITY_PERCENT = 75
 BANDS, BAND_ROWS = 32, 4
-HASHES = BANDS * BAND_ROWS
-#: Hashes compared at a time, and bits kept of each.
-BATCH_HASHES, BITS = 32, 4
+#: Numbers of hashes after which a comparison of signatures may stop, and bits kept
+#: of each hash.
+COMPARED, BITS = (64, 128, 256, 640), 4
 #: Posterior chance of reaching the threshold below which a pair is dropped.
 MISS = 1e-6
 
-MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
+MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, COMPARED[-1], np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def minhashes(shingle_set: np.ndarray) -> np.ndarray:
-    """The smallest value of the set under each hash function."""
-    least = np.full(HASHES, np.iinfo(np.uint64).max)
-    for at in range(0, len(shingle_set), 2048):
-        np.minimum(least, (shingle_set[at : at + 2048] * MULTIPLIERS[:, None]).min(axis=1), out=least)
+def minhashes(shingle_set: np.ndarray, hashes: int) -> np.ndarray:
+    """The smallest value of the set under each of the first ``hashes`` functions."""
+    least = np.full(hashes, np.iinfo(np.uint64).max)
+    for at in range(0, len(shingle_set), 1024):
+        np.minimum(least, (shingle_set[at : at + 1024] * MULTIPLIERS[:hashes, None]).min(axis=1), out=least)
     return least >> np.uint64(32)
 
 
@@ -55,34 +55,43 @@ def shingle_sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
 
 
 def packed(signatures: np.ndarray) -> np.ndarray:
-    """The lowest bits of all hashes, as two 64-bit integers for each batch: one bit
-    of each hash in each half."""
-    planes = [
-        np.packbits((signatures >> np.uint64(bit)).astype(np.uint8) & 1, axis=1).view(np.uint32).astype(np.uint64)
-        for bit in range(BITS)
-    ]
-    return np.stack([planes[0] | planes[1] << np.uint64(32), planes[2] | planes[3] << np.uint64(32)], axis=2).reshape(len(signatures), -1)
+    """The lowest bits of all hashes: for every 64 hashes, ``BITS`` integers that
+    hold one bit of each."""
+    planes = [np.packbits((signatures >> np.uint64(bit)).astype(np.uint8) & 1, axis=1).view(np.int64) for bit in range(BITS)]
+    return np.stack(planes, axis=2).reshape(len(signatures), -1)
+
+
+def lists(table: np.ndarray) -> pa.Array:
+    """A list column with the rows of a table of 64-bit integers."""
+    return pa.FixedSizeListArray.from_arrays(pa.array(table.ravel().view(np.int64)), table.shape[1]).cast(pa.list_(pa.int64()))
 
 
 def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, fingerprint, band keys and packed signature of each row's shingle set."""
+    """Size, fingerprint and band keys of each row's shingle set."""
     for batch in batches:
         sizes, prints, signatures = [], [], []
         for own in shingle_sets(batch):
             sizes.append(len(own))
             prints.append((mix(own + np.uint64(1)).sum() ^ np.uint64(len(own))) if len(own) else 0)
-            signatures.append(minhashes(own))
-        signatures = np.array(signatures, np.uint64).reshape(-1, HASHES)
+            signatures.append(minhashes(own, BANDS * BAND_ROWS))
+        signatures = np.array(signatures, np.uint64).reshape(-1, BANDS * BAND_ROWS)
         keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[None], len(sizes), axis=0)
         for row in range(BAND_ROWS):
             keys = mix(keys * np.uint64(31) + signatures[:, row::BAND_ROWS])
-        lists = [
-            pa.FixedSizeListArray.from_arrays(pa.array(table.ravel().view(np.int64)), table.shape[1]).cast(pa.list_(pa.int64()))
-            for table in (keys, packed(signatures))
-        ]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(np.array(prints, np.uint64).view(np.int64)), *lists],
-            ["doc_id", "n_shingles", "fingerprint", "bands", "signature"],
+            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(np.array(prints, np.uint64).view(np.int64)), lists(keys)],
+            ["doc_id", "n_shingles", "fingerprint", "bands"],
+        )
+
+
+def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Full shingle set and packed signature of each row."""
+    for batch in batches:
+        sets = list(shingle_sets(batch))
+        signatures = np.array([minhashes(own, COMPARED[-1]) for own in sets], np.uint64).reshape(-1, COMPARED[-1])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64())), lists(packed(signatures))],
+            ["id", "shingles", "sig"],
         )
 
 
@@ -102,17 +111,14 @@ def most_mismatches(compared: int) -> int:
 def may_be_similar(a: str, b: str) -> Column:
     """Whether the sets ``a`` and ``b`` (columns ``<name>_n`` and ``<name>_sig``)
     pass the comparison of sizes and then of one signature batch after the other."""
-    checks = [
-        F.least(f"{a}_n", f"{b}_n") * 100 >= F.greatest(f"{a}_n", f"{b}_n") * SIMILARITY_PERCENT,
-    ]
-    differing = F.lit(0)
-    for batch in range(HASHES // BATCH_HASHES):
-        bits = F.lit(0).cast("long")
-        for half in (2 * batch, 2 * batch + 1):
-            bits = bits.bitwiseOR(F.col(f"{a}_sig")[half].bitwiseXOR(F.col(f"{b}_sig")[half]))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 32)).bitwiseAND(F.lit((1 << 32) - 1))
-        differing = differing + F.bit_count(bits)
-        checks.append(differing <= most_mismatches((batch + 1) * BATCH_HASHES))
+    checks = [F.least(f"{a}_n", f"{b}_n") * 100 >= F.greatest(f"{a}_n", f"{b}_n") * SIMILARITY_PERCENT]
+    differing, done = F.lit(0), 0
+    for compared in COMPARED:
+        for word in range(done // 64, compared // 64):
+            planes = [F.col(f"{a}_sig")[i].bitwiseXOR(F.col(f"{b}_sig")[i]) for i in range(word * BITS, (word + 1) * BITS)]
+            differing = differing + F.bit_count(reduce(Column.bitwiseOR, planes))
+        checks.append(differing <= most_mismatches(compared))
+        done = compared
     return reduce(lambda x, y: x & y, checks)
 
 
@@ -133,21 +139,16 @@ def labelled(ids: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def set_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between similar sets (``id``, ``n``, ``bands``, ``sig``), enough of
-    them to connect all that are similar."""
+    """Links between similar sets (``id``, ``bands``), enough of them to connect all
+    that are similar."""
     banded = sets.select("id", F.explode("bands").alias("band"))
     crowded = banded.groupBy("band").agg(F.min("id").alias("center"), F.count("*").alias("members")).where("members > 1")
     members = stored(banded.join(crowded.select("band", "center"), "band"))
     involved = stored(members.select("id").distinct())
-    signed = stored(sets.join(small_side(involved), "id", "left_semi").select("id", "n", "sig"))
-
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = [own.view(np.int64) for own in shingle_sets(batch)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.list_(pa.int64()))], ["id", "shingles"])
-
     texts = docs.select("doc_id", "text").join(small_side(involved), F.col("doc_id") == F.col("id"), "left_semi")
-    full = stored(map_batches(texts, full_sets, "id long, shingles array<long>").dropDuplicates(["id"]))
+    signed = stored(map_batches(texts, sign, "id long, shingles array<long>, sig array<long>").dropDuplicates(["id"]))
+    full = signed.select("id", "shingles")
+    signed = signed.select("id", F.size("shingles").alias("n"), "sig")
 
     a, b = signed.toDF("a", "a_n", "a_sig"), signed.toDF("b", "b_n", "b_sig")
     stars = stored(
@@ -168,17 +169,17 @@ def set_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
         placed.groupBy("band", "component").count().groupBy("band")
         .agg(F.max_by("component", F.struct("count", "component")).alias("home"), F.count("*").alias("parts")).where("parts > 1")
     )
-    placed = stored(placed.join(split, "band").join(signed, "id"))
-    one = placed.select("band", "home", *[F.col(c).alias(f"a{s}") for c, s in SUFFIXES.items()]).where("a_component <> home").drop("home")
-    other = placed.select("band", *[F.col(c).alias(f"b{s}") for c, s in SUFFIXES.items()])
-    rest = (
-        one.join(other, (one["band"] == other["band"]) & (F.col("a_component") != F.col("b_component")) & may_be_similar("a", "b"))
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    )
+    placed = placed.join(split.select("band", "home"), "band").join(signed, "id").join(sets, "id")
+    one = placed.select("band", "home", *[F.col(c).alias(f"a{s}") for c, s in SUFFIXES.items()]).where("a_component <> home")
+    other = placed.select(F.col("band").alias("b_band"), *[F.col(c).alias(f"b{s}") for c, s in SUFFIXES.items()])
+    apart = (F.col("a_component") != F.col("b_component")) & ((F.col("b_component") == F.col("home")) | (F.col("a") > F.col("b")))
+    first_shared = F.array_min(F.array_intersect("a_bands", "b_bands")) == F.col("band")  # so a pair comes up once
+    rest = one.join(other, (F.col("band") == F.col("b_band")) & apart & may_be_similar("a", "b") & first_shared)
+    rest = rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     return links.union(similar(rest.join(stars, ["a", "b"], "left_anti"), full))
 
 
-SUFFIXES = {"id": "", "component": "_component", "n": "_n", "sig": "_sig"}
+SUFFIXES = {"id": "", "component": "_component", "n": "_n", "sig": "_sig", "bands": "_bands"}
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -194,14 +195,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     described = stored(
         map_batches(
             docs.select("doc_id", "text"), describe,
-            "doc_id long, n_shingles long, fingerprint long, bands array<long>, signature array<long>",
+            "doc_id long, n_shingles long, fingerprint long, bands array<long>",
         )
     )
     equal = described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("fingerprint", "n_shingles").agg(F.min("doc_id").alias("set_id"))
     equal = stored(equal)
     sets = stored(
         described.join(equal.select("set_id"), F.col("doc_id") == F.col("set_id"), "left_semi").dropDuplicates(["doc_id"])
-        .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bands", F.col("signature").alias("sig"))
+        .select(F.col("doc_id").alias("id"), "bands")
     )
     reached = components(set_links(docs, sets))
     groups = equal.join(reached.withColumnRenamed("vertex", "set_id"), "set_id", "left").select(

@@ -19,14 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import larger_batches, map_batches, mix, powers, row_blocks, utf8
+from quotemill.llm.batches import larger_batches, map_batches, powers, row_blocks, utf8
 from quotemill.session import read_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 NONE = np.int32(-1)
+UNRANKED = np.int32(2**31 - 1)
 #: Bytes of text whose distinct words are encoded together.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 3 << 20
 
 
 def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -38,7 +39,11 @@ def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of ranges of ``codes``."""
     sums = running_sums(codes)
-    return mix((sums[ends] - sums[starts]) * powers(len(codes) + 1)[1][starts])
+    return (sums[ends] - sums[starts]) * powers(len(codes) + 1)[1][starts] * SPREAD
+
+
+#: Spreads hashes over their high bits; a single character's hash is a small number.
+SPREAD = np.uint64(0xBF58476D1CE4E5B9)
 
 
 def running_sums(codes: np.ndarray) -> np.ndarray:
@@ -70,23 +75,28 @@ class PieceTable:
         hashes = range_hashes(codes, np.r_[0, ends[:-1]], ends)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(text, np.int32)[order]
-        self.rank = np.full(len(ids), np.iinfo(np.int64).max)
+        self.rank = np.full(len(ids), UNRANKED)
         self.rank[text] = np.argsort(np.argsort([-model.get_score(i) for i in text], kind="stable"))
         self.bytes = [b""] * len(ids)
         for i, piece in zip(text, pieces):
             self.bytes[i] = piece.encode()
         for b, i in enumerate(self.byte_ids):
             self.bytes[i] = bytes([b])
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[hashes >> np.uint64(44)] = True
+        self.first = np.full(1 << 20, NONE)
+        self.first[(self.hashes >> np.uint64(44))[::-1]] = np.arange(len(order), dtype=np.int32)[::-1]
+        self.hashes = np.append(self.hashes, ~self.hashes[-1])
 
     def match(self, hashes: np.ndarray) -> np.ndarray:
         """Piece ids of substring hashes; ``NONE`` where there is no such piece."""
         found = np.full(len(hashes), NONE)
-        likely = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
-        place = np.minimum(np.searchsorted(self.hashes, hashes[likely]), len(self.hashes) - 1)
-        same = self.hashes[place] == hashes[likely]
-        found[likely[same]] = self.ids[place[same]]
+        at = self.first[hashes >> np.uint64(44)]
+        left = np.flatnonzero(at >= 0)
+        at = at[left]
+        while len(left):  # the few pieces whose hashes start alike stand in a row
+            same = self.hashes[at] == hashes[left]
+            found[left[same]] = self.ids[at[same]]
+            more = ~same & (self.hashes[at + 1] >> np.uint64(44) == hashes[left] >> np.uint64(44))
+            left, at = left[more], at[more] + 1
         return found
 
     def lattice(self, codes: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
@@ -98,7 +108,7 @@ class PieceTable:
             starts = starts[starts + n < word_ends[starts]]
             if not len(starts):
                 break
-            edges[n, starts] = self.match(mix((sums[starts + n + 1] - sums[starts]) * down[starts]))
+            edges[n, starts] = self.match((sums[starts + n + 1] - sums[starts]) * down[starts] * SPREAD)
         return edges
 
     def encode_words(self, codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,10 +121,10 @@ class PieceTable:
             joined = size[:-1] + size[1:]
             fits = (word[:-1] == word[1:]) & (joined <= self.longest)
             piece = np.where(fits, edges[np.minimum(joined, self.longest) - 1, start[:-1]], NONE)
-            rank = np.append(np.where(piece >= 0, self.rank[piece], np.iinfo(np.int64).max), np.iinfo(np.int64).max)
+            rank = np.append(np.where(piece >= 0, self.rank[piece], UNRANKED), UNRANKED)
             first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
             best = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.r_[first, len(word)]))
-            live = best < np.iinfo(np.int64).max
+            live = best < UNRANKED
             done.append((start[~live], size[~live]))
             # Of equal edges that overlap, every second one is taken, from the left.
             take = live & (rank == best)
