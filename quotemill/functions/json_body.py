@@ -35,24 +35,30 @@ def parse_json(text, schema) -> Column:
 
 
 def ends_with(text, closing: str) -> Column:
-    """True when the text's last non-blank character is ``closing``: the parser
-    stops after the first complete value, so trailing text is caught here. The
-    check gates the parser's input (not its output), so the parse stays one
-    expression that Spark evaluates once per row however often it is used."""
+    """True when the text's last non-blank character is ``closing``. The check
+    gates the parser's input (not its output), so the parse stays one expression
+    that Spark evaluates once per row however often it is used."""
     return F.regexp_replace(_col(text), r"\s+$", "").endswith(closing)
 
 
+def whole_value(text, closing: str, schema: str) -> Column:
+    """The text parsed as one JSON value, else NULL. The parser stops behind the
+    first value, so the text is parsed as the only field of an object: anything
+    that follows the value then makes the object invalid."""
+    t = _col(text)
+    wrapped = F.concat(F.lit('{"value":'), F.when(ends_with(t, closing), t), F.lit("}"))
+    return parse_json(wrapped, f"struct<value:{schema}>")["value"]
+
+
 def body_elements(body) -> Column:
     """The body's array elements as JSON text; NULL unless the body is one
     JSON array (nothing after the closing bracket)."""
-    b = _col(body)
-    return parse_json(F.when(ends_with(b, "]"), b), "array<string>")
+    return whole_value(body, "]", "array<string>")
 
 
 def body_object(body) -> Column:
     """The body as a map of field to text when it is one JSON object, else NULL."""
-    b = _col(body)
-    return parse_json(F.when(ends_with(b, "}"), b), "map<string,string>")
+    return whole_value(body, "}", "map<string,string>")
 
 
 def body_kind(body) -> Column:

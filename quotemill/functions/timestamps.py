@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 # ISO 8601 date, or date-time with optional seconds, fraction and offset.
 ISO_8601_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:\d{2})?)?)?$"
 )
 # Offsets that state UTC.
-UTC_OFFSET_PATTERN = r"(Z|\+00:00)$"
-HAS_OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+UTC_OFFSET_PATTERN = r"(Z|\+00(:00)?)$"
+HAS_OFFSET_PATTERN = r":\d{2}(\.\d+)?(Z|[+-]\d{2}(:\d{2})?)$"
 
 # Object-name stamp of a poll: yyyy-MM-dd-HH-mm-ss in UTC.
 POLL_STAMP_FORMAT = "yyyy-MM-dd-HH-mm-ss"

@@ -8,6 +8,7 @@ input, not a counter observed during the write.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from quotemill.plans.objects import scan_parquet_prefix
 from quotemill.schemas import MEASURES
 from quotemill.sinks.facts import status_row, to_fact_rows, write_table
 
+log = logging.getLogger(__name__)
+
 
 def load_facts(
     staged: DataFrame | None,
@@ -48,6 +51,7 @@ def load_facts(
             raise ValueError(f"target {target} has no column(s) {extra}")
         write(to_fact_rows(staged), target, mode)
     except Exception:
+        log.exception("load into %s failed", target)
         return status_row(spark, "failed", 1, 0, [])
     return status_row(spark, "loaded", 0, rows, [])
 

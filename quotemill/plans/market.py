@@ -314,26 +314,27 @@ def _ols(pts: DataFrame, key: str, min_n: int) -> DataFrame:
     """Per-key ordinary least squares of y on x from centred sums."""
     g = pts.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
+        (F.min("x") < F.max("x")).alias("x_varies"),
         F.avg("x").alias("mx"),
         F.avg("y").alias("my"),
-    )
+        (F.min("y") < F.max("y")).alias("y_varies"),
+    ).where((F.col("n") >= min_n) & F.col("x_varies"))
     c = pts.join(g, key).select(
-        key, "n", "mx", "my",
+        key, "n", "mx", "my", "y_varies",
         (F.col("x") - F.col("mx")).alias("dx"),
         (F.col("y") - F.col("my")).alias("dy"),
     )
-    s = c.groupBy(key, "n", "mx", "my").agg(
+    s = c.groupBy(key, "n", "mx", "my", "y_varies").agg(
         F.sum(F.col("dx") * F.col("dx")).alias("sxx"),
         F.sum(F.col("dx") * F.col("dy")).alias("sxy"),
         F.sum(F.col("dy") * F.col("dy")).alias("syy"),
     )
-    s = s.where((F.col("n") >= min_n) & (F.col("sxx") > 0))
     b = F.col("sxy") / F.col("sxx")
     a = F.col("my") - b * F.col("mx")
     rss = F.col("syy") - b * F.col("sxy")
     return s.select(
         key, "n", a.alias("a"), b.alias("b"),
-        F.when(F.col("syy") > 0, 1 - rss / F.col("syy")).alias("r2"),
+        F.when(F.col("y_varies"), 1 - rss / F.col("syy")).alias("r2"),
         "mx", "my",
     )
 

@@ -10,6 +10,9 @@ loop.
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,8 @@ from quotemill.functions.measures import nan_to_null
 from quotemill.functions.timestamps import parse_iso_instant, to_wall_time
 from quotemill.schemas import FACT_COLUMNS, FACT_DDL, MEASURES, TIME_COLUMNS
 
+log = logging.getLogger(__name__)
+
 STATUS_SCHEMA = "status string, exit_code int, rows_loaded bigint, failed_columns array<string>"
 
 
@@ -27,6 +32,7 @@ def create_fact_table(spark: SparkSession, name: str, location: str | None = Non
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({FACT_DDL}) USING parquet{where}")
         return True
     except Exception:
+        log.exception("table %s can't be created", name)
         return False
 
 
@@ -60,9 +66,23 @@ def to_fact_rows(df: DataFrame) -> DataFrame:
 
 
 def write_table(rows: DataFrame, name: str, mode: str = "append") -> None:
-    """Append (or overwrite) ``rows`` into the catalog table ``name`` by column name."""
-    target_cols = rows.sparkSession.table(name).columns
-    rows.select(*target_cols).write.insertInto(name, overwrite=(mode == "overwrite"))
+    """Append (or overwrite) ``rows`` into the catalog table ``name`` by column name.
+
+    An overwrite first writes the rows to a table of its own with the same
+    definition, so rows that can't be computed or don't fit leave ``name`` as it was.
+    """
+    spark = rows.sparkSession
+    rows = rows.select(*spark.table(name).columns)
+    if mode != "overwrite":
+        rows.write.insertInto(name)
+        return
+    incoming = f"{name}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE {incoming} LIKE {name} USING parquet")
+    try:
+        rows.write.insertInto(incoming)
+        spark.table(incoming).write.insertInto(name, overwrite=True)
+    finally:
+        spark.sql(f"DROP TABLE {incoming}")
 
 
 def write_jdbc(

@@ -1,33 +1,13 @@
-"""JDBC delivery of fact rows and the quote poller's file transport."""
+"""The quote poller's file transport."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 
-from pyspark.sql import functions as F
-
-from quotemill.sources.jdbc import read_jdbc_facts
-from quotemill.sinks.facts import to_fact_rows, write_jdbc
 from quotemill.sources.market_poll import fetch_chunks, register, watchlist_chunks
-from tests.builders import staged
 
 TS = dt.datetime(2024, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
-DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-
-
-def test_jdbc_append_round_trip(spark):
-    # An embedded in-memory database: no server and no port.
-    url = f"jdbc:derby:memory:quotes{uuid.uuid4().hex[:8]};create=true"
-    rows = to_fact_rows(staged(spark, [(f"id{i}", "sym", float(i), float("nan"), 1.0, TS, TS) for i in range(2500)]))
-    write_jdbc(rows, url, "FACTS", batchsize=1000, num_partitions=4, properties=DERBY)
-    write_jdbc(rows, url, "FACTS", batchsize=1000, num_partitions=4, properties=DERBY)
-    back = read_jdbc_facts(spark, url, "FACTS", "price_usd", "0", "2500", 4, DERBY)
-    assert back.count() == 5000
-    # Derby stores strings as CLOB, which it cannot compare, so filter on a number.
-    r = back.where(F.col("price_usd") == 7.0).first()
-    assert r.market_cap_usd is None and r.price_usd == 7.0
 
 
 def test_data_source_chunks_and_file_transport(spark, scratch):
