@@ -139,8 +139,8 @@ def labelled(ids: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def set_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between similar sets (``id``, ``bands``), enough of them to connect all
-    that are similar."""
+    """Links between sets (``id``, ``bands``) that connect all similar ones, directly
+    or through others, and no more than these."""
     banded = sets.select("id", F.explode("bands").alias("band"))
     crowded = banded.groupBy("band").agg(F.min("id").alias("center"), F.count("*").alias("members")).where("members > 1")
     members = stored(banded.join(crowded.select("band", "center"), "band"))
@@ -156,10 +156,10 @@ def set_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
         .join(a, "a").join(b, "b").where(may_be_similar("a", "b")).select("a", "b")
     )
     links = stored(similar(stars.groupBy("a").agg(F.min("b").alias("b")), full))
-    component = labelled(involved, links)
-    open_stars = (
-        stars.join(component.toDF("a", "a_component"), "a").join(component.toDF("b", "b_component"), "b")
-        .where("a_component <> b_component").select("a", "b")
+    above = links.join(links.toDF("b", "c"), "b", "left").select("a", F.coalesce("c", "b").alias("top"))
+    open_stars = (  # those whose ends don't meet within two links
+        stars.join(above.toDF("a", "a_top"), "a", "left").join(above.toDF("b", "b_top"), "b", "left")
+        .where("coalesce(a_top, a) <> coalesce(b_top, b)").select("a", "b")
     )
     links = stored(links.union(similar(open_stars, full)))
 
@@ -176,7 +176,8 @@ def set_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     first_shared = F.array_min(F.array_intersect("a_bands", "b_bands")) == F.col("band")  # so a pair comes up once
     rest = one.join(other, (F.col("band") == F.col("b_band")) & apart & may_be_similar("a", "b") & first_shared)
     rest = rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    return links.union(similar(rest.join(stars, ["a", "b"], "left_anti"), full))
+    found = component.where("id <> component").select("id", "component")
+    return found.union(similar(rest.join(stars, ["a", "b"], "left_anti"), full))
 
 
 SUFFIXES = {"id": "", "component": "_component", "n": "_n", "sig": "_sig", "bands": "_bands"}
