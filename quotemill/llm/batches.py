@@ -20,7 +20,7 @@ from quotemill.session import shared_dir, ship_code
 #: Rows in one Arrow batch; documents are large, so batches are short.
 BATCH_ROWS = 500
 #: Bytes of text that numpy works on at once.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 #: A side with at most this many narrow rows may be broadcast.
 BROADCAST_ROWS = 1_000_000
 
@@ -28,11 +28,17 @@ SPACES = b" \t\n\x0b\x0c\r"
 
 
 def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
-    """``df.mapInArrow`` with short batches and this package on the executors."""
+    """``df.mapInArrow`` with short batches and this package on the executors. A
+    task gives Arrow's free memory back at its end, as Spark keeps its process."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     spark = df.sparkSession
     ship_code(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
 
 
 def stored(df: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 NONE = np.int32(-1)
 UNRANKED = np.int32(2**31 - 1)
 #: Bytes of text whose distinct words are encoded together.
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -181,10 +181,8 @@ def load_pieces(model_file: str | None = None) -> PieceTable:
     return PieceTable(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
 
 
-def encoded(docs: DataFrame, pieces: PieceTable) -> DataFrame:
-    """``doc_id`` and ``ids`` (piece ids) of the whole text of every row of
-    ``docs``. Null and empty texts have no ids. Repeated rows get equal results,
-    and other columns are not looked at."""
+def encoder(pieces: PieceTable):
+    """A function from Arrow batches of ``doc_id``, ``text`` to ``doc_id``, ``ids``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in larger_batches(batches, BLOCK_BYTES):
@@ -195,27 +193,42 @@ def encoded(docs: DataFrame, pieces: PieceTable) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32)), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "ids"])
 
-    return map_batches(docs.select("doc_id", "text"), encode, "doc_id long, ids array<int>")
+    return encode
 
 
-def decoded(rows: DataFrame, pieces: PieceTable) -> DataFrame:
-    """``rows`` (``doc_id``, ``ids``) with the added column ``text``; null ids give
-    an empty text."""
+def decoder(pieces: PieceTable):
+    """A function that adds ``text`` to Arrow batches of ``doc_id``, ``ids``."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [pieces.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
-    return map_batches(rows.select("doc_id", "ids"), decode, "doc_id long, ids array<int>, text string")
+    return decode
+
+
+def encoded(docs: DataFrame, pieces: PieceTable) -> DataFrame:
+    """``doc_id`` and ``ids`` (piece ids) of the whole text of every row of
+    ``docs``. Null and empty texts have no ids. Repeated rows get equal results,
+    and other columns are not looked at."""
+    return map_batches(docs.select("doc_id", "text"), encoder(pieces), "doc_id long, ids array<int>")
+
+
+def decoded(rows: DataFrame, pieces: PieceTable) -> DataFrame:
+    """``rows`` (``doc_id``, ``ids``) with the added column ``text``; null ids give
+    an empty text."""
+    return map_batches(rows.select("doc_id", "ids"), decoder(pieces), "doc_id long, ids array<int>, text string")
 
 
 def round_trip(docs: DataFrame, pieces: PieceTable) -> DataFrame:
     """``doc_id``, ``n_pieces``, ``ids`` and ``decoded_sha256`` of every row of
-    ``docs``: its piece ids and the SHA-256 of the text that they decode to."""
-    return decoded(encoded(docs, pieces), pieces).select(
-        "doc_id", F.size("ids").alias("n_pieces"), "ids", F.sha2("text", 256).alias("decoded_sha256")
+    ``docs``: its piece ids and the SHA-256 of the text that they decode to. Both
+    ways run in one pass."""
+    encode, decode = encoder(pieces), decoder(pieces)
+    both = map_batches(
+        docs.select("doc_id", "text"), lambda batches: decode(encode(batches)), "doc_id long, ids array<int>, text string"
     )
+    return both.select("doc_id", F.size("ids").alias("n_pieces"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def document_pieces(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
