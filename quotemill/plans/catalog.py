@@ -65,19 +65,21 @@ def ensure_database(spark: SparkSession, name: str = DATABASE, comment: str = DA
 
 
 def register_zone(spark: SparkSession, database: str, table: str, path: str, fmt: str = "json") -> str:
-    """Register (or re-point) an external table over ``path``; idempotent."""
+    """Register an external table over ``path`` with the schema of the files that
+    are there now. Run again, it changes the table only if its place or schema did."""
     ensure_database(spark, database)
     name = f"{database}.{table}"
+    schema = infer_schema(spark, path, fmt)
+    if spark.conf.get("spark.sql.caseSensitive", "false") != "true":
+        schema = case_safe(schema)
     if spark.catalog.tableExists(name):
         loc = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
-        current = loc[0]["data_type"].rstrip("/") if loc else None
-        if current and current.replace("file:", "") == path.replace("file:", "").rstrip("/"):
+        current = loc[0]["data_type"].rstrip("/") if loc else ""
+        same_place = current.replace("file:", "") == path.replace("file:", "").rstrip("/")
+        if same_place and spark.table(name).schema.simpleString() == schema.simpleString():
             spark.catalog.refreshTable(name)
             return name
         spark.sql(f"DROP TABLE {name}")
-    schema = infer_schema(spark, path, fmt)
-    if spark.conf.get("spark.sql.caseSensitive", "false") != "true":
-        schema = case_safe(schema)
     spark.catalog.createTable(name, path=path, source=fmt, schema=schema, **ZONE_OPTIONS)
     return name
 

@@ -69,8 +69,9 @@ def watchlist_chunks(watchlist: DataFrame, at=None, chunk_size: int = 50) -> Dat
     ).select("collector", "lane", "chunk", "vs_currency", F.col("_ids.asset_id").alias("requested_ids"))
 
 
-def fetch_chunks(chunks: DataFrame, endpoint: str, timeout: float = 10.0) -> DataFrame:
-    """Send one request per chunk from the executors; one row per response."""
+def fetch_chunks(chunks: DataFrame, endpoint: str, timeout: float = 10.0, tasks: int = 32) -> DataFrame:
+    """Send one request per chunk from the executors, spread over ``tasks`` tasks;
+    one row per response."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -85,7 +86,7 @@ def fetch_chunks(chunks: DataFrame, endpoint: str, timeout: float = 10.0) -> Dat
             ]).astype({"http_status": "Int32"})
 
     ship_code(chunks.sparkSession)
-    return chunks.mapInPandas(run, FETCH_SCHEMA)
+    return chunks.repartition(tasks, "collector", "lane", "chunk").mapInPandas(run, FETCH_SCHEMA)
 
 
 class _Chunk(InputPartition):

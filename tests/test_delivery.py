@@ -1,10 +1,11 @@
-"""The quote poller's file transport."""
+"""The quote poller's file transport, and registering what has landed."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
 
+from quotemill.plans.catalog import register_zone
 from quotemill.sources.market_poll import fetch_chunks, register, watchlist_chunks
 
 TS = dt.datetime(2024, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
@@ -39,6 +40,7 @@ def test_watchlist_chunks_and_fetch(spark, scratch):
     assert got == [(0, ["coin0", "coin1", "coin2", "coin4"]), (1, ["coin5", "coin6"])]
     fetched = fetch_chunks(chunks, f"file://{path}").collect()
     assert len(fetched) == 2 and all(r.http_status == 200 and r.body == "[]" for r in fetched)
+    assert fetch_chunks(chunks, f"file://{path}", tasks=5).rdd.getNumPartitions() == 5
 
 
 def test_polling_stream_lands_responses(spark, scratch):
@@ -58,3 +60,16 @@ def test_polling_stream_lands_responses(spark, scratch):
     got = spark.read.parquet(f"{scratch}/out")
     assert got.count() >= 2 and got.count() % 2 == 0
     assert got.where("http_status != 200").count() == 0
+
+
+def test_new_field_appears_when_a_zone_is_registered_again(spark, scratch):
+    # Made-up responses.
+    zone, columns = os.path.join(scratch, "zone"), []
+    os.mkdir(zone)
+    for n, body in enumerate(['{"id":"a"}', '{"id":"b","rank":1}', '{"id":"c"}']):
+        with open(os.path.join(zone, f"{n}.json"), "w") as f:
+            f.write(body)
+        table = spark.table(register_zone(spark, "rerun_db", "raw", zone))
+        columns.append(table.columns)
+        assert table.count() == n + 1
+    assert columns == [["id"], ["id", "rank"], ["id", "rank"]]
