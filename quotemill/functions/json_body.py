@@ -50,10 +50,21 @@ def whole_value(text, closing: str, schema: str) -> Column:
     return parse_json(wrapped, f"struct<value:{schema}>")["value"]
 
 
+#: A measure given as quoted text that Spark would read as a number.
+QUOTED_MEASURE = r'(?<!\\)"(current_price|market_cap|total_volume)"\s*:\s*"([+-]?(?:NaN|INF|Infinity))"'
+
+
+def keep_quoted(text) -> Column:
+    """JSON text in which a measure quoted as ``"NaN"`` or ``"Infinity"`` stays
+    text. A blank is put before the word, as Spark takes the bare word for a
+    number, and splitting an array quotes the NaN token of real numbers."""
+    return F.regexp_replace(_col(text), QUOTED_MEASURE, '"$1":" $2"')
+
+
 def body_elements(body) -> Column:
     """The body's array elements as JSON text; NULL unless the body is one
     JSON array (nothing after the closing bracket)."""
-    return whole_value(body, "]", "array<string>")
+    return whole_value(keep_quoted(body), "]", "array<string>")
 
 
 def body_object(body) -> Column:
@@ -97,6 +108,13 @@ def scalar_id(element, id_text) -> Column:
     return F.when(looks & typed, F.lit(None).cast("string")).otherwise(t)
 
 
+def text_id(element, id_text) -> Column:
+    """The id only when the JSON value is a string."""
+    t = scalar_id(element, id_text)
+    number = t.rlike("^-?[0-9]") & parse_json(element, "struct<id:double>")["id"].isNotNull()
+    return F.when(~number, t)
+
+
 def element_fields(element) -> Column:
     """The element's fields as text when it is a JSON object, else NULL.
 

@@ -49,7 +49,7 @@ def record_units(kind: Column, elements: Column, body: Column) -> Column:
     as one record, and an unparseable body as one empty record."""
     return (
         F.when(kind == jb.ARRAY, elements)
-        .when(kind == jb.OBJECT, F.array(body))
+        .when(kind == jb.OBJECT, F.array(jb.keep_quoted(body)))
         .otherwise(F.array(F.lit(None).cast("string")))
     )
 

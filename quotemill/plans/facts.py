@@ -266,6 +266,7 @@ def merge_staged(facts: DataFrame, staged: DataFrame) -> DataFrame:
     rows stay; staged rows with a NULL source time are always added."""
     s = to_fact_rows(staged)
     keys = s.where(F.col("source_timestamp").isNotNull()).select(*MATCH_KEY).distinct()
-    kept = facts.select(*FACT_COLUMNS).join(keys, MATCH_KEY, "left_anti")
-    return kept.unionByName(s)
+    facts, timeless = facts.select(*FACT_COLUMNS), F.col("source_timestamp").isNull()
+    kept = facts.where(~timeless).join(keys, MATCH_KEY, "left_anti")
+    return kept.unionByName(facts.where(timeless)).unionByName(s)
 

@@ -2,7 +2,7 @@
 
 Each status-200 body that is one JSON value becomes its own raw object named
 by its poll id; everything else is reported as a failure and lands nothing.
-Reruns land nothing twice (see ``sinks.zones.land_bodies``).
+Reruns land nothing twice.
 """
 
 from __future__ import annotations
@@ -10,45 +10,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions import json_body as jb
 from quotemill.plans.snapshots import stable_run
 from quotemill.session import read_table, use_utc, work_dir
-from quotemill.sinks.zones import land_bodies, object_location
+from quotemill.sinks.zones import land_bodies, landed_manifest
 from quotemill.sources import polls as pl
 
-STATUS_COLUMNS = ["status", "poll_id", "location", "error"]
 
+def ingest(log: DataFrame, raw_root: str) -> DataFrame:
+    """Land the storable responses of ``log`` under ``raw_root`` and return one
+    status row per attempt: 200 with the object location when the response is
+    stored, else 500 with the error text.
 
-def poll_outcomes(log: DataFrame, raw_root: str) -> DataFrame:
-    """One row per poll attempt: status 200 with the object location when the
-    response is storable, else 500 with the error text; plus the body."""
-    p = pl.classified_polls(log, ["poll_ts", "http_status", "error", "body"])
-    good = (F.col("http_status") == 200) & F.col("kind").isin(jb.ARRAY, jb.OBJECT)
+    Bodies of polls that landed before are neither read nor parsed again.
+    """
+    spark = log.sparkSession
+    new = log.join(landed_manifest(spark, raw_root).select("poll_id"), "poll_id", "left_anti")
+    storable = pl.landable_polls(new, ["poll_ts", "body"])
+    landed = land_bodies(storable.select("poll_id", F.to_date("poll_ts").alias("day"), "body"), raw_root)
+
+    attempts = pl.distinct_polls(log.select("poll_id", "http_status", "error", F.col("body").isNull().alias("empty")))
     reason = (
         F.when(F.col("http_status").isNull(), F.coalesce("error", F.lit("request timed out")))
         .when(F.col("http_status") != 200,
               F.coalesce("error", F.concat(F.lit("http status "), F.col("http_status").cast("string"))))
-        .when(F.col("body").isNull(), F.lit("empty response body"))
+        .when(F.col("empty"), F.lit("empty response body"))
         .otherwise(F.lit("response body is not valid JSON"))
     )
-    return p.select(
-        F.when(good, 200).otherwise(500).cast("int").alias("status"),
-        "poll_id",
-        F.when(good, object_location(raw_root, F.to_date("poll_ts"), F.col("poll_id"))).alias("location"),
-        F.when(~good, reason).alias("error"),
-        F.to_date("poll_ts").alias("day"),
-        "body",
+    stored = F.col("location").isNotNull()
+    return attempts.join(landed, "poll_id", "left").select(
+        F.when(stored, 200).otherwise(500).cast("int").alias("status"),
+        "poll_id", "location", F.when(~stored, reason).alias("error"),
     )
 
 
-def ingest(log: DataFrame, raw_root: str) -> DataFrame:
-    """Land the storable responses of ``log`` under ``raw_root`` and return one
-    status row per attempt."""
-    outcomes = poll_outcomes(log, raw_root)
-    land_bodies(outcomes.where(F.col("status") == 200).select("poll_id", "day", "body"), raw_root)
-    return outcomes.select(*STATUS_COLUMNS)
-
-
 def raw_root_for(spark: SparkSession, root: str) -> str:
     """The raw zone of the pipeline fed from the tables in ``root``."""
     return f"{work_dir(spark, 'pipeline', stable_run(root))}/landing"

@@ -27,9 +27,8 @@ def scan_raw_bodies(poll_log: DataFrame) -> DataFrame:
     An array gives one row per element, [] none, an object one row, and text
     that is not JSON one all-NULL row; nothing is filtered.
     """
-    polls = pl.classified_polls(poll_log, ["http_status", "body", "elements"]).where(
-        (F.col("http_status") == 200) & F.col("body").isNotNull()
-    )
+    stored = poll_log.where("http_status = 200 AND body IS NOT NULL")
+    polls = pl.classified_polls(stored, ["body", "elements"])
     return st.raw_records(polls, ["poll_id"]).select(*RAW_SCAN_COLUMNS)
 
 

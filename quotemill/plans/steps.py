@@ -168,10 +168,13 @@ def payload_json(spark: SparkSession, root: str) -> DataFrame:
     them again as a one-line JSON array (nulls written), in the same pass."""
     p = pl.array_polls(_log(spark, root), ["elements"])
     records = F.transform("elements", jb.parse_element)
+    text = F.to_json(records, {"ignoreNullFields": "false"})
+    measures = "current_price|market_cap|total_volume"
     return p.select(
         "poll_id",
         F.size("elements").alias("elements"),
-        F.to_json(records, {"ignoreNullFields": "false"}).alias("json"),
+        # Spark quotes numbers that are not finite.
+        F.regexp_replace(text, rf'(?<!\\)"({measures})":"(NaN|-?Infinity)"', '"$1":$2').alias("json"),
     )
 
 

@@ -28,12 +28,16 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.session import filesystem_for, ship_code
 
 MANIFEST = "_landed"
+#: Manifest of the polls that a stream landed. A stream's sink keeps a log of its
+#: files, and readers of such a folder see no others, so it has its own.
+STREAM_MANIFEST = "_landed_stream"
 MANIFEST_SCHEMA = "poll_id string, location string, day string, body string"
 
 
@@ -50,20 +54,25 @@ def object_name(poll_id: str) -> str:
     return urllib.parse.quote_plus(poll_id, safe="*") + ".json"
 
 
-def object_location(raw_root: str, day: F.Column, poll_id: F.Column) -> F.Column:
-    """Where a poll's object lands (the same rule as ``object_name``)."""
-    name = F.concat(F.url_encode(poll_id), F.lit(".json"))
-    return F.concat(F.lit(f"{raw_root}/day="), day.cast("string"), F.lit("/"), name)
-
-
 def landed_manifest(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Polls recorded as landed in ``raw_root`` (empty when nothing landed)."""
-    path = f"{raw_root}/{MANIFEST}"
+    """Polls recorded as landed in ``raw_root``, by batch jobs or streams (empty
+    when nothing landed). A poll that both landed is listed once."""
+    batch = read_or_none(spark, f"{raw_root}/{MANIFEST}")
+    stream = read_or_none(spark, f"{raw_root}/{STREAM_MANIFEST}")
+    if batch is None and stream is None:
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    if batch is None or stream is None:
+        return stream if batch is None else batch
+    return batch.unionByName(stream.join(batch.select("poll_id"), "poll_id", "left_anti"))
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet files in ``path``, or None when nothing was written there yet."""
     try:
         return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], MANIFEST_SCHEMA)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
         raise
 
 
@@ -99,12 +108,11 @@ def _write_objects(raw_root: str):
 
 def land_bodies(bodies: DataFrame, raw_root: str) -> DataFrame:
     """Land ``(poll_id, day, body)`` rows, one object per poll, below
-    ``raw_root``; polls already in the manifest are skipped. Returns the
-    manifest rows of this call."""
+    ``raw_root``. The caller leaves out the polls that are in the manifest, best
+    before it reads their bodies. Returns the whole manifest."""
     spark = bodies.sparkSession
     ship_code(spark)
-    done = landed_manifest(spark, raw_root).select("poll_id")
-    new = bodies.join(done, "poll_id", "left_anti").select(
+    new = bodies.select(
         "poll_id", F.col("day").cast("string").alias("day"), one_line("body").alias("body")
     )
     landed = new.mapInPandas(_write_objects(raw_root), MANIFEST_SCHEMA)

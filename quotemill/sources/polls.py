@@ -48,16 +48,14 @@ def landable_polls(poll_log: DataFrame, columns: list[str] | None = None) -> Dat
     """Polls whose response is stored: status 200 and the body is one JSON value
     (an array or an object; pretty-printed and NaN allowed)."""
     columns = columns or ["collector", "lane", "poll_ts", "vs_currency", "body"]
-    polls = classified_polls(poll_log, list(dict.fromkeys([*columns, "http_status", "body"])))
-    return polls.where(
-        (F.col("http_status") == 200) & F.col("kind").isin(jb.ARRAY, jb.OBJECT)
-    )
+    polls = classified_polls(poll_log.where("http_status = 200"), list(dict.fromkeys([*columns, "http_status", "body"])))
+    return polls.where(F.col("kind").isin(jb.ARRAY, jb.OBJECT))
 
 
 def array_polls(poll_log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Successful polls: status 200 with a body that is a JSON array ([] included)."""
     columns = columns or ["collector", "lane", "poll_ts", "elements"]
-    polls = classified_polls(poll_log, list(dict.fromkeys([*columns, "http_status"])))
+    polls = classified_polls(poll_log.where("http_status = 200"), list(dict.fromkeys([*columns, "http_status"])))
     return polls.where(F.col("ok"))
 
 

@@ -9,10 +9,14 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from quotemill.functions import json_body, timestamps
-from quotemill.plans import market
+from quotemill.plans import feed_health, market, staging, steps
+from quotemill.plans.ingest import ingest
 from quotemill.plans.loading import load_facts
+from quotemill.plans.pipeline import STAGED_POLLS, stage_new_polls
 from quotemill.sinks.facts import create_fact_table
+from quotemill.sinks.zones import landed_manifest, read_landing_log
 from quotemill.streaming import polls
+from tests import builders
 from tests.builders import staged
 
 TS = dt.datetime(2024, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
@@ -65,3 +69,52 @@ def test_alert_finds_a_reference_of_any_age():
     found = next(polls._alerts(("coin",), iter([late]), state))
     assert found["ref_poll_id"].tolist() == ["old"]
     assert len(json.loads(state.get[0])) == 3
+
+
+def test_quoted_measures_are_text(spark, scratch):
+    # Made-up response bodies.
+    log = builders.polls(spark, [
+        builders.poll("x", 0, '[{"id":"a","current_price":NaN,"market_cap":"NaN","total_volume":"Infinity"}]'),
+        builders.poll("y", 1, '{"id":"NaN","current_price":"NaN","market_cap":NaN,"total_volume":2}'),
+    ])
+    rows = {r.id: r for r in staging.scan_raw_bodies(log).collect()}
+    assert str(rows["a"].current_price) == "nan" and rows["a"].market_cap is rows["a"].total_volume is None
+    assert rows["NaN"].current_price is None and str(rows["NaN"].market_cap) == "nan" and rows["NaN"].total_volume == 2
+    builders.write_tables(scratch, poll_log=log)
+    assert '"current_price":NaN,"market_cap":null' in steps.payload_json(spark, scratch).first().json
+
+
+def test_only_text_ids_count_as_returned(spark, scratch):
+    # Made-up response body.
+    body = '[{"id":7},{"id":"7"},{"id":"beta"},{"id":"beta"},{"id":true},{"id":""}]'
+    builders.write_tables(scratch, poll_log=builders.polls(spark, [builders.poll("x", 0, body), builders.poll("y", 1, '[{"id":8}]')]))
+    first, second = feed_health.poll_completeness(spark, scratch).orderBy("poll_ts").collect()
+    assert (first.received, first.missing, first.unexpected, first.duplicated) == (2, ["alpha"], ["7"], ["beta"])
+    assert (second.received, second.missing) == (0, ["alpha", "beta"])
+
+
+def test_gaps_reach_over_days(spark, scratch):
+    minutes = [0, 10, 20, 30, 3 * 1440, 3 * 1440 + 10]
+    log = builders.polls(spark, [builders.poll(str(m), m, "[]") for m in minutes] + [builders.poll("b", m, "[]", lane="side") for m in (0, 9000)])
+    builders.write_tables(scratch, poll_log=log)
+    gaps = feed_health.poll_gaps(spark, scratch).collect()
+    assert [(g.lane, g.gap_seconds, g.median_seconds) for g in gaps] == [("main", (3 * 1440 - 30) * 60.0, 600.0)]
+
+
+def test_polls_without_rows_are_staged_once(spark, scratch):
+    log = builders.polls(spark, [builders.poll("x", 0, "[]"), builders.poll("y", 1, '[{"id":"a"}]')])
+    for _ in range(2):
+        stage_new_polls(log, f"{scratch}/processed")
+    assert spark.read.parquet(f"{scratch}/processed").count() == 1
+    assert spark.read.parquet(f"{scratch}/processed/{STAGED_POLLS}").count() == 2
+
+
+def test_batch_and_stream_share_a_raw_zone(spark, scratch):
+    log = builders.polls(spark, [builders.poll(str(m), m, '[{"id":"a"}]') for m in range(4)])
+    raw, source = f"{scratch}/raw", f"{scratch}/arrivals"
+    ingest(log.limit(2), raw)
+    log.where("minute(poll_ts) IN (1, 2)").write.parquet(source)
+    polls.run_to_end(polls.ingest_stream(spark.readStream.schema(log.schema).parquet(source), raw, f"{scratch}/out", f"{scratch}/ck"))
+    assert landed_manifest(spark, raw).count() == 3
+    assert {r.status for r in ingest(log, raw).collect()} == {200}
+    assert read_landing_log(spark, raw).count() == read_landing_log(spark, raw).select("poll_id").distinct().count() == 4
