@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.batches import map_batches, small_side, stored
@@ -83,6 +83,11 @@ def repeated_fingerprints(hashed: DataFrame) -> DataFrame:
     return filters.groupBy("quotient").applyInPandas(repeated_in_block(quotient_bits), "fingerprint long")
 
 
+def single_spaced() -> Column:
+    """``text`` with one space for each run of white space; null counts as empty."""
+    return F.regexp_replace(F.coalesce("text", F.lit("")), SPACE_RUN, " ")
+
+
 def exact_copies(docs: DataFrame) -> DataFrame:
     """Group documents with equal texts.
 
@@ -92,9 +97,8 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     equal each other. Repeated rows of one ``doc_id`` count as copies and are
     all marked as kept. Other columns of ``docs`` are not looked at.
     """
-    single_spaced = F.regexp_replace(F.coalesce("text", F.lit("")), SPACE_RUN, " ")
     hashed = stored(
-        docs.select("doc_id", single_spaced.alias("text")).select(
+        docs.select("doc_id", single_spaced().alias("text")).select(
             "doc_id", F.xxhash64("text").alias("fingerprint"), F.sha2("text", 256).alias("text_sha256")
         )
     )
@@ -113,12 +117,18 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each distinct text, that of the smallest ``doc_id``."""
-    copies = stored(exact_copies(docs).select("doc_id", "kept"))
-    dropped = stored(copies.where("NOT kept").select(F.col("doc_id").alias("dropped_id")).distinct())
-    left = docs.join(small_side(dropped), docs["doc_id"] == F.col("dropped_id"), "left_anti")
-    repeated_rows = copies.where("kept").groupBy("doc_id").count().where("count > 1")
-    return left if repeated_rows.isEmpty() else left.dropDuplicates(["doc_id"])
+    """``docs`` with one row for each distinct text, that of the smallest ``doc_id``.
+
+    Rows are told apart by ``doc_id`` and text together, so different texts stay
+    even if they share a ``doc_id`` or have none.
+    """
+    copies = stored(exact_copies(docs).select("doc_id", "kept", F.unhex("text_sha256").alias("digest")))
+    dropped = stored(copies.where("NOT kept").select(F.col("doc_id").alias("dropped_id"), F.col("digest").alias("dropped")).distinct())
+    rows = docs.select("doc_id", F.unhex(F.sha2(single_spaced(), 256)).alias("digest"), F.struct("*").alias("row"))
+    same = F.col("doc_id").eqNullSafe(F.col("dropped_id")) & (F.col("digest") == F.col("dropped"))
+    left = rows.join(small_side(dropped), same, "left_anti")
+    repeated_rows = copies.where("kept").groupBy("doc_id", "digest").count().where("count > 1")
+    return (left if repeated_rows.isEmpty() else left.dropDuplicates(["doc_id", "digest"])).select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -45,6 +45,13 @@ def test_exact_copies(spark):
     assert left.count() == len(set(single.values())) and left.columns == table(spark, []).columns
 
 
+def test_every_distinct_text_stays_without_or_with_shared_ids(spark):
+    texts = [(None, "a b"), (None, "c d"), (None, "c  d"), (None, "e f"), (5, "e f"), (7, "g"), (7, "h"), (7, "h"), (8, "g")]
+    left = exact_dedup.drop_exact_copies(table(spark, texts))
+    found = sorted((r.doc_id or 0, " ".join(r.text.split())) for r in left.collect())
+    assert found == [(0, "a b"), (0, "c d"), (5, "e f"), (7, "g"), (7, "h")]
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rows = {r.doc_id: r for r in near_dedup.near_duplicates(table(spark, corpus())).collect()}
     assert [rows[i].component_id for i in (1, 2, 3, 4)] == [1, 1, 1, 4]
