@@ -18,9 +18,12 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a letter or of no likely language go."""
-    sure = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)
+    """Documents without a letter or of no likely language go. If no document
+    names its language, none can be learned, and only those without a letter go."""
     model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    sure = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)
     return language_id.predicted(docs, model).where(sure).select(docs.columns)
 
 

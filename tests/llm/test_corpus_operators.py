@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from quotemill.llm import decontamination, exact_dedup, language_id, licenses, near_dedup, pieces, quality, repeated_passages, sharding, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, component_id string, shingle string"
@@ -135,6 +136,12 @@ def test_languages(spark):
     assert found[900].lang_pred == found[907].lang_pred == language_id.UNDETERMINED
 
 
+def test_texts_stay_when_no_language_is_known(spark, sf0001):
+    texts = [*corpus(), (30, "日本"), (31, "12 34")]
+    left = corpus_pipeline.known_language(spark, table(spark, texts), sf0001)
+    assert sorted(r.doc_id for r in left.collect()) == sorted(i for i, t in texts if any(map(str.isalpha, t or "")))
+
+
 @pytest.mark.parametrize("operator", [
     exact_dedup.exact_copies, near_dedup.near_duplicates, repeated_passages.without_repeats, licenses.licences, quality.with_statistics,
 ])
