@@ -87,8 +87,9 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageM
     """Learn from ``text`` and ``lang`` of ``docs``.
 
     Document frequencies count every row; the weights are fitted on about
-    ``per_language`` rows of each language, drawn by a hash of ``doc_id``. Rows
-    without text or language carry no label.
+    ``per_language`` rows of each language, drawn by a hash of ``doc_id``. The biases
+    then make up for the languages' different sampling rates, so that scores follow
+    their shares among all labelled rows. Rows without text or language carry no label.
     """
     frequencies = (
         map_batches(docs.select("text"), document_frequencies, "bucket long, texts long")
@@ -103,9 +104,10 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageM
     if not sizes:
         return model
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1_000_000)) / 1_000_000
+    rates = {language: min(1.0, per_language / sizes[language]) for language in model.languages}
     share = F.lit(0.0)
-    for language, n in sizes.items():
-        share = F.when(F.col("lang") == language, min(1.0, per_language / n)).otherwise(share)
+    for language, rate in rates.items():
+        share = F.when(F.col("lang") == language, rate).otherwise(share)
     sample = labelled.where(draw < share).select("doc_id", "text", "lang").toArrow().sort_by("doc_id")
     rows = [
         (*model.vector(text), model.languages.index(language))
@@ -117,6 +119,7 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageM
     model.weights = fitted.weights().astype(np.float32)
     logits = np.array([v @ model.weights[b] + model.weights[-1] for b, v, _ in tune])
     model.temperature = temperature(logits, np.array([label for *_, label in tune], int))
+    model.weights[-1] -= model.temperature * np.log(list(rates.values()))
     return model
 
 

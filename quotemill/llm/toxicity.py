@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.batches import byte_classes, fold, map_batches, mix, row_blocks, utf8, word_hashes
-from quotemill.llm.ftrl import FtrlProximal, softmax
+from quotemill.llm.ftrl import FtrlProximal, softmax, temperature
 from quotemill.session import read_table
 
 #: Hashed features have 2**BUCKET_BITS buckets.
@@ -62,7 +62,10 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
     (``doc_id``, ``label`` 0 or 1).
 
     Fitted on about ``per_class`` labelled texts of each class, drawn by a hash of
-    ``doc_id``. Without labels of both classes there are no weights, and every
+    ``doc_id``. The penalties make scores too cautious, so a trial fit on four fifths
+    of the sample finds the temperature that suits the last fifth. The bias then makes
+    up for the classes' different sampling rates, so that scores follow their shares
+    among all labels. Without labels of both classes there are no weights, and every
     text scores the share of class 1.
     """
     labels = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").dropDuplicates(["doc_id"])
@@ -70,7 +73,8 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
     if len(sizes) < 2:
         return np.zeros(0, np.int64), np.zeros(0), 20.0 if sizes.get(1) else -20.0
     draw = F.pmod(F.xxhash64("doc_id", F.lit("toxicity sample")), F.lit(1_000_000)) / 1_000_000
-    share = F.when(F.col("label") == 1, min(1.0, per_class / sizes[1])).otherwise(min(1.0, per_class / sizes[0]))
+    rates = [min(1.0, per_class / sizes[label]) for label in (0, 1)]
+    share = F.when(F.col("label") == 1, rates[1]).otherwise(rates[0])
     sampled = docs.select("doc_id", "text").join(F.broadcast(labels.where(draw < share)), "doc_id")
     found = map_batches(sampled, feature_sets, "doc_id long, label int, features binary").toArrow().sort_by("doc_id")
     sets = [np.frombuffer(packed.as_buffer(), np.int32) for packed in found["features"]]
@@ -80,10 +84,18 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
     for label, buckets in zip(found["label"].to_pylist(), sets):
         place = np.searchsorted(known, buckets[texts[buckets] >= LEAST_TEXTS])
         rows.append((place, np.ones(len(place)), label))
-    fitted = FtrlProximal(len(known), 2, alpha=1.0, l1=4.0, l2=0.1).fit(rows, epochs=3).weights()
-    weights = fitted[:, 1] - fitted[:, 0]
+
+    def fit(rows: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
+        fitted = FtrlProximal(len(known), 2, alpha=1.0, l1=4.0, l2=0.1).fit(rows, epochs=3).weights()
+        return fitted[:, 1] - fitted[:, 0]
+
+    weights = fit(rows)
+    if len(rows) >= 50:
+        tune, trial = rows[::5], fit([r for i, r in enumerate(rows) if i % 5])
+        totals = np.array([trial[place].sum() + trial[-1] for place, *_ in tune])
+        weights /= temperature(np.c_[np.zeros(len(tune)), totals], np.array([label for *_, label in tune]))
     used = np.flatnonzero(weights[:-1])
-    return known[used], weights[used], float(weights[-1])
+    return known[used], weights[used], float(weights[-1] - np.log(rates[1] / rates[0]))
 
 
 def scored(docs: DataFrame, buckets: np.ndarray, weights: np.ndarray, bias: float) -> DataFrame:

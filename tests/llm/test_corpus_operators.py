@@ -142,6 +142,18 @@ def test_texts_stay_when_no_language_is_known(spark, sf0001):
     assert sorted(r.doc_id for r in left.collect()) == sorted(i for i, t in texts if any(map(str.isalpha, t or "")))
 
 
+def test_scores_follow_the_shares_of_all_labels(spark):
+    """Texts that say nothing about their class score its share, also when the sample is balanced."""
+    made = [(i, " ".join(words(i, 20)), "ab" if i % 10 else "xy") for i in range(1000)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(1000)], "doc_id long, label int")
+    scores = [r.score for r in toxicity.scored(docs, *toxicity.train(docs, labels, per_class=100)).collect()]
+    assert 0.03 < sum(scores) / 1000 < 0.25
+    found = language_id.predicted(docs, language_id.train(docs, per_language=100)).collect()
+    likely = [r.lang_score if r.lang_pred == "ab" else 1 - r.lang_score for r in found]
+    assert 0.75 < sum(likely) / 1000 < 0.97
+
+
 @pytest.mark.parametrize("operator", [
     exact_dedup.exact_copies, near_dedup.near_duplicates, repeated_passages.without_repeats, licenses.licences, quality.with_statistics,
 ])
