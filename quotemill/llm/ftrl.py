@@ -15,16 +15,16 @@ class FtrlProximal:
     """
 
     def __init__(self, n_features: int, n_classes: int, alpha: float, l1: float, l2: float):
-        self.alpha, self.l1, self.l2 = alpha, l1, l2
+        self.alpha, self.l2 = alpha, l2
+        self.l1 = np.full((n_features + 1, 1), l1)
+        self.l1[n_features] = 0
         self.pull = np.zeros((n_features + 1, n_classes))
         self.squares = np.zeros((n_features + 1, n_classes))
         self.bias = n_features
 
     def weights(self, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
         pull, squares = self.pull[rows], self.squares[rows]
-        l1 = np.full((len(pull), 1), self.l1)
-        l1[(np.arange(len(self.pull))[rows]) == self.bias] = 0
-        shrunk = np.sign(pull) * np.maximum(np.abs(pull) - l1, 0)
+        shrunk = np.sign(pull) * np.maximum(np.abs(pull) - self.l1[rows], 0)
         return -shrunk / ((1 + np.sqrt(squares)) / self.alpha + self.l2)
 
     def learn(self, features: np.ndarray, values: np.ndarray, label: int) -> None:

@@ -21,8 +21,11 @@ from quotemill.session import read_table
 
 #: Hashed features have 2**BUCKET_BITS buckets.
 BUCKET_BITS = 22
-#: Features in fewer of the sampled texts can't get past the L1 penalty and are left out.
-LEAST_TEXTS = 4
+#: L1 penalty of the weights, and passes over the sampled texts.
+L1, EPOCHS = 4.0, 3
+#: A text moves a feature by at most 1 in each pass, so features in fewer of the
+#: sampled texts can't get past the L1 penalty and are left out.
+LEAST_TEXTS = int(L1 // EPOCHS) + 1
 #: Labelled texts of each class that the model is fitted on, on average at most.
 SAMPLE_PER_CLASS = 3_000
 #: ASCII characters that end a word: all but letters, digits and the apostrophe.
@@ -86,7 +89,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
         rows.append((place, np.ones(len(place)), label))
 
     def fit(rows: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
-        fitted = FtrlProximal(len(known), 2, alpha=1.0, l1=4.0, l2=0.1).fit(rows, epochs=3).weights()
+        fitted = FtrlProximal(len(known), 2, alpha=1.0, l1=L1, l2=0.1).fit(rows, EPOCHS).weights()
         return fitted[:, 1] - fitted[:, 0]
 
     weights = fit(rows)

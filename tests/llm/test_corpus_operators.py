@@ -142,6 +142,14 @@ def test_texts_stay_when_no_language_is_known(spark, sf0001):
     assert sorted(r.doc_id for r in left.collect()) == sorted(i for i, t in texts if any(map(str.isalpha, t or "")))
 
 
+def test_rare_toxic_words_are_learned(spark):
+    docs = table(spark, [(i, " ".join(words(i, 20)) + (" vile" if i < 2 else "")) for i in range(200)])
+    labels = spark.createDataFrame([(i, int(i < 2)) for i in range(200)], "doc_id long, label int")
+    model = toxicity.train(docs, labels)
+    scores = {r.doc_id: r.score for r in toxicity.scored(table(spark, [(1, "so vile"), (2, "so kind")]), *model).collect()}
+    assert scores[1] > scores[2]
+
+
 def test_scores_follow_the_shares_of_all_labels(spark):
     """Texts that say nothing about their class score its share, also when the sample is balanced."""
     made = [(i, " ".join(words(i, 20)), "ab" if i % 10 else "xy") for i in range(1000)]
