@@ -8,12 +8,15 @@ hashes, and the share of the sketch found in a document estimates the share of
 the item. Items are partitioned by size: the partition sets the sketch size, the
 number of sketch hits that a true leak misses at most once in a million, and
 which documents are long enough. All candidates are then checked on full sets.
+An item of fewer than five words is a single run, found wherever a document has
+these words in a row.
 
 Everything here is DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import comb
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,25 +33,37 @@ MISS = 1e-6
 PARTITIONS = {1: 16, 17: 24, 65: 32, 257: 48}
 
 
-def shingle_hashes(text: Column) -> Column:
-    """Distinct hashes of the runs of five words in ``text``. Words are runs of
-    letters and digits, in lower case. A shorter text is one run; null and texts
-    without words have none."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+def words_of(text: Column) -> Column:
+    """Runs of letters and digits in ``text``, in lower case."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+
+
+def shingle_hashes(text: Column, short: Sequence[int] = ()) -> Column:
+    """Distinct hashes of the runs of five words in ``text``. A shorter text is one
+    run; null and texts without words have none. Runs of the lengths ``short``, all
+    below five, are added."""
+
+    def short_runs(w: Column, length: int) -> Column:
+        found = F.transform(
+            F.sequence(F.lit(0), F.size(w) - length),
+            lambda i: F.xxhash64(F.array_join(F.slice(w, i + 1, length), " ")),
+        )
+        return F.when(F.size(w) >= length, found).otherwise(F.array().cast("array<bigint>"))
 
     def runs(w: Column) -> Column:
         long = F.transform(
             F.sequence(F.lit(0), F.size(w) - SHINGLE_WORDS),
             lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE_WORDS)]),
         )
-        return (
+        own = (
             F.when(F.size(w) >= SHINGLE_WORDS, F.array_distinct(long))
             .when(F.size(w) > 0, F.array(F.xxhash64(F.array_join(w, " "))))
             .otherwise(F.array().cast("array<bigint>"))
         )
+        return F.array_distinct(F.concat(own, *[short_runs(w, n) for n in short])) if short else own
 
     # A one-element transform evaluates the words once for all their uses.
-    return F.coalesce(F.transform(F.array(words), runs)[0], F.array().cast("array<bigint>"))
+    return F.coalesce(F.transform(F.array(words_of(text)), runs)[0], F.array().cast("array<bigint>"))
 
 
 def least_hits(sketch: int) -> int:
@@ -86,11 +101,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     without an id are not reported. Other columns are not looked at.
     """
     items = stored(
-        benchmark.select("item_id", shingle_hashes(F.col("text")).alias("item_shingles"))
+        benchmark.select("item_id", shingle_hashes(F.col("text")).alias("item_shingles"), F.size(words_of(F.col("text"))).alias("words"))
         .where("item_id IS NOT NULL AND size(item_shingles) > 0")
         .dropDuplicates(["item_id"])
     )
-    shingled = docs.where("doc_id IS NOT NULL").select("doc_id", shingle_hashes(F.col("text")).alias("shingles"))
+    short = sorted(r["words"] for r in items.where(F.col("words") < SHINGLE_WORDS).select("words").distinct().collect())
+    shingled = docs.where("doc_id IS NOT NULL").select("doc_id", shingle_hashes(F.col("text"), short).alias("shingles"))
     candidates = stored(
         shingled.select("doc_id", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
         .join(small_side(stored(item_sketches(items))), "shingle")
@@ -105,7 +121,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return (
         docs.select("doc_id", "text")
         .join(documents, "doc_id", "left_semi")
-        .select("doc_id", shingle_hashes(F.col("text")).alias("shingles"))
+        .select("doc_id", shingle_hashes(F.col("text"), short).alias("shingles"))
         .join(candidates, "doc_id")
         .join(items, "item_id")
         .select("doc_id", "item_id", F.size("item_shingles").alias("item_shingles"), shared.alias("shared_shingles"))

@@ -86,6 +86,13 @@ def test_leaks(spark):
     assert decontamination.drop_leaks(table(spark, texts), benchmark).count() == len(texts) - 1
 
 
+def test_short_items_are_found_inside_longer_texts(spark):
+    benchmark = spark.createDataFrame([(1, "Blue whale"), (2, "one"), (3, "a b c d")], "item_id long, text string")
+    texts = [(1, "There the blue, WHALE sang for one hour"), (2, "blue big whale"), (3, "whale one"), (4, "x a b c d"), (5, "Blue whale!"), (6, None)]
+    found = decontamination.leaks(table(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (1, 2), (3, 2), (4, 3), (5, 1)]
+
+
 def test_pieces_round_trip_and_match_the_library(spark):
     from sentencepiece import SentencePieceProcessor
 
