@@ -29,7 +29,8 @@ from quotemill.llm.batches import map_batches, row_blocks, stored, utf8
 from quotemill.session import read_table
 
 BUCKETS = 10_000
-HEAD_WORDS = 20_000
+#: Runs that make up one in so many words or pairs are common, so there can't be more of them.
+HEAD_WORDS = 50_000
 HEAD_PAIRS = 50_000
 #: Words or pairs that a task counts at once; beyond it, it forgets the rarest.
 COUNTED = 200_000
@@ -56,11 +57,14 @@ def word_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
 
 
 def count_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words and pairs (with a space) that a task finds often, and roughly how often."""
+    """Words and pairs (with a space) that a task finds often, and roughly how often;
+    the number of all words and of all pairs stands without a ``run``."""
     words: Counter[bytes] = Counter()
     pairs: Counter[tuple[bytes, bytes]] = Counter()
+    n_words = n_pairs = 0
     for _, lists in word_lists(batches):
         for text in lists:
+            n_words, n_pairs = n_words + len(text), n_pairs + max(0, len(text) - 1)
             words.update(text)
             pairs.update(zip(text, text[1:]))
         for counts in (words, pairs):
@@ -69,10 +73,24 @@ def count_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 for run in [run for run, n in counts.items() if n <= least]:
                     del counts[run]
                 least *= 2
-    common = words.most_common(HEAD_WORDS) + [(b" ".join(pair), n) for pair, n in pairs.most_common(HEAD_PAIRS)]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([run for run, _ in common], pa.binary()), pa.array([n for _, n in common], pa.int64())], ["run", "n"]
-    )
+    for counts, all_runs, most, joined in ((words, n_words, HEAD_WORDS, False), (pairs, n_pairs, HEAD_PAIRS, True)):
+        common = [(b" ".join(run) if joined else run, n) for run, n in counts.items() if n * most >= all_runs]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([run for run, _ in common] + [None], pa.binary()), pa.array([n for _, n in common] + [all_runs], pa.int64()),
+             pa.array([joined] * (len(common) + 1))],
+            ["run", "n", "pair"],
+        )
+
+
+class WordBuckets(dict):
+    """Buckets of common words; others are hashed."""
+
+    def __init__(self, words: Iterable[bytes], buckets: int):
+        super().__init__((word, crc32(word) % buckets) for word in words)
+        self.buckets = buckets
+
+    def __missing__(self, word: bytes) -> int:
+        return crc32(word) % self.buckets
 
 
 class Head:
@@ -81,16 +99,16 @@ class Head:
     def __init__(self, runs: Iterable[bytes], buckets: int = BUCKETS):
         self.buckets = buckets
         runs = list(runs)
-        self.words = {run: crc32(run) % buckets for run in runs if b" " not in run}
-        self.states = {word: crc32(word + b" ") for word in self.words}
+        self.word_buckets = WordBuckets((run for run in runs if b" " not in run), buckets)
+        self.states = {word: crc32(word + b" ") for word in self.word_buckets}
         self.pairs = {tuple(run.split(b" ")): crc32(run) % buckets for run in runs if b" " in run}
 
     def features(self, words: list[bytes]) -> np.ndarray:
         """Buckets of all words and pairs of one text."""
         if not words:
             return np.zeros(0, np.int64)
-        buckets, known, states, pairs = self.buckets, self.words.get, self.states.get, self.pairs.get
-        single = (b if (b := known(word)) is not None else crc32(word) % buckets for word in words)
+        buckets, states, pairs = self.buckets, self.states.get, self.pairs.get
+        single = map(self.word_buckets.__getitem__, words)
         double = (
             b if (b := pairs(pair)) is not None
             else (crc32(pair[1], state) if (state := states(pair[0])) is not None else crc32(b" ".join(pair))) % buckets
@@ -100,13 +118,13 @@ class Head:
 
 
 def common_runs(docs: DataFrame) -> list[bytes]:
-    """The commonest words and pairs of all texts, at most ``HEAD_WORDS`` and ``HEAD_PAIRS``."""
-    counts = map_batches(docs.select("text"), count_frequent, "run binary, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    counts = stored(counts)
-    pair = F.instr(F.col("run").cast("string"), " ") > 0
-    order = [F.desc("n"), "run"]
-    found = counts.where(~pair).orderBy(*order).limit(HEAD_WORDS).union(counts.where(pair).orderBy(*order).limit(HEAD_PAIRS))
-    return [bytes(row.run) for row in found.select("run").toLocalIterator()]
+    """Words and pairs that make up one in ``HEAD_WORDS`` and ``HEAD_PAIRS`` of all."""
+    counts = map_batches(docs.select("text"), count_frequent, "run binary, n long, pair boolean")
+    counts = stored(counts.groupBy("pair", "run").agg(F.sum("n").alias("n")))
+    totals = {row.pair: row.n for row in counts.where("run IS NULL").collect()}
+    most = F.when(F.col("pair"), HEAD_PAIRS).otherwise(HEAD_WORDS)
+    share = F.when(F.col("pair"), totals.get(True, 0)).otherwise(totals.get(False, 0))
+    return [bytes(row.run) for row in counts.where(F.col("run").isNotNull() & (F.col("n") * most >= share)).select("run").collect()]
 
 
 def bucket_totals(docs: DataFrame, head: Head) -> np.ndarray:
@@ -165,7 +183,7 @@ def resampled(docs: DataFrame, target: DataFrame, percent: int = 25, least_words
     counts are smoothed. Other columns are not looked at.
     """
     head = Head(common_runs(docs))
-    rows = weighed(docs, head, bucket_gains(bucket_totals(docs, head), bucket_totals(target, head)))
+    rows = stored(weighed(docs, head, bucket_gains(bucket_totals(docs, head), bucket_totals(target, head))))
     key = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     place = (F.conv(F.substring(F.sha2(key, 256), 1, 8), 16, 10).cast("double") + 0.5) / HASH_RANGE
     scored = rows.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(place))))
