@@ -1,21 +1,21 @@
 """Byte-level BPE encoding and decoding with a rank queue.
 
-The split pattern cuts a text into pre-tokens, and each pre-token is encoded once
-and remembered. Encoding starts from single bytes, which form a linked list. Every
-pair of neighbours that the vocabulary joins waits in the bucket of its rank, and a
-two-level bitmap marks the ranks that have waiting pairs. Finding the first set bit
-gives the next merge at once, however long the pre-token is. Pairs that an earlier
-merge has changed are left in their buckets and skipped when they come up.
+The split pattern cuts texts into pre-tokens, and each distinct one is encoded once
+and remembered. All new pre-tokens of a block are encoded together. They start as
+single bytes in one linked list. Every pair of neighbours that the vocabulary joins
+waits in the bucket of its rank, and a two-level bitmap marks the ranks that have
+waiting pairs. The first set bit gives the next merges at once, however many or long
+the pre-tokens are. Pairs that an earlier merge has changed are left in their buckets
+and skipped when they come up.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from array import array
-from collections.abc import Iterable, Iterator
-from heapq import heappop, heappush
-from math import isqrt
+from bisect import bisect_right
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +32,13 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?{sign}+|\s+(?!\S)|\s
 #: Pre-tokens that a task remembers, and the longest one that it does.
 REMEMBERED = 300_000
 REMEMBERED_LENGTH = 200
-#: Characters beyond which a text's pre-tokens are taken one by one.
+#: Characters beyond which a text is taken in parts of so many pre-tokens.
 LONG_TEXT = 1 << 20
-#: Bytes of text in one batch of results.
-BLOCK_BYTES = 1 << 20
+PART_TOKENS = 200_000
+#: Bytes of text whose new pre-tokens are encoded together.
+BLOCK_BYTES = 1 << 21
+#: A rank's low bits are its place in a block of the bitmap.
+BLOCK_BITS = 9
 
 
 def newer_characters(kind: str) -> str:
@@ -67,75 +70,118 @@ class RankTable:
         #: Texts whose UTF-8 bytes are all smaller need no careful splitting.
         self.careful_from = min(letters + numbers, default="\U0010ffff").encode()[0]
 
-    def merge(self, piece: bytes) -> list[int]:
-        """The ranks of one pre-token."""
-        ranks = self.ranks
-        if piece in ranks:
-            return [ranks[piece]]
-        size = len(piece)
-        width = isqrt(len(self.tokens)) + 1
-        some, blocks = 0, [0] * width
+        pairs = [bytes([a, b]) for a in range(256) for b in range(256)]
+        self.pair_ranks = np.array([self.ranks.get(pair, -1) for pair in pairs], np.int32)
+        self.byte_ranks = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """The ranks of each of the non-empty ``pieces``, as bytes of 32-bit numbers.
+
+        In each piece the leftmost of the pairs with the smallest rank is joined, until
+        no pair is left.
+        """
+        rank_of, text = self.ranks.get, b"".join(pieces)
+        data = np.frombuffer(text, np.uint8)
+        bounds = np.cumsum([0, *map(len, pieces)])
+        ends = bounds.tolist()
+        starts = np.zeros(len(text) + 1, np.uint8)
+        starts[bounds] = 1
+        starts = starts.tobytes()
+        joins = np.full(len(text), -1, np.int32)
+        joins[:-1] = self.pair_ranks[data[:-1].astype(np.int32) * 256 + data[1:]]
+        joins[bounds[1:] - 1] = -1
+        waits, ids = joins.tolist(), self.byte_ranks[data].tolist()
+        after, before = list(range(1, len(text) + 1)), list(range(-1, len(text)))
+
         buckets: dict[int, list[int]] = {}
-        row = list if size <= REMEMBERED_LENGTH else lambda numbers: array("q", numbers)
-        after, before = row(range(1, size + 2)), row(range(-1, size))
-        waits = row([-1]) * (size + 1)
-        changed: Iterable[int] = range(size - 1)
-        while True:
-            for at in changed:
-                end = after[at]
-                rank = ranks.get(piece[at : after[end]], -1) if end < size else -1
-                waits[at] = rank
-                if rank >= 0:
-                    if rank in buckets:
-                        heappush(buckets[rank], at)
-                    else:
-                        buckets[rank] = [at]
-                        block = rank // width
-                        some |= 1 << block
-                        blocks[block] |= 1 << rank % width
-            while some:
-                block = (some & -some).bit_length() - 1
-                marks = blocks[block]
-                rank = block * width + (marks & -marks).bit_length() - 1
-                at = heappop(buckets[rank])
-                if not buckets[rank]:
-                    del buckets[rank]
-                    blocks[block] = marks & (marks - 1)
-                    if not blocks[block]:
-                        some &= some - 1
-                if waits[at] == rank:
-                    break
-            else:
-                break
-            gone = after[at]
-            waits[gone] = -1
-            after[at] = end = after[gone]
-            if end <= size:
-                before[end] = at
-            changed = (before[at], at) if at else (at,)
-        found, at = [], 0
-        while at < size:
-            found.append(ranks[piece[at : after[at]]])
-            at = after[at]
-        return found
+        some, blocks = 0, [0] * ((len(self.tokens) >> BLOCK_BITS) + 1)
+        in_block = (1 << BLOCK_BITS) - 1
+
+        def mark(rank: int) -> None:
+            nonlocal some
+            blocks[rank >> BLOCK_BITS] |= 1 << (rank & in_block)
+            some |= 1 << (rank >> BLOCK_BITS)
+
+        order = np.argsort(joins, kind="stable")
+        order = order[np.searchsorted(joins[order], 0) :]
+        for group in np.split(order, np.flatnonzero(np.diff(joins[order])) + 1):
+            if len(group):
+                rank = int(joins[group[0]])
+                buckets[rank] = group.tolist()
+                mark(rank)
+
+        while some:
+            block = (some & -some).bit_length() - 1
+            marks = blocks[block]
+            rank = (block << BLOCK_BITS) + (marks & -marks).bit_length() - 1
+            blocks[block] = marks & (marks - 1)
+            if not blocks[block]:
+                some &= some - 1
+            later, skip_to = [], 0
+            for at in sorted(buckets.pop(rank)):
+                if waits[at] != rank:
+                    continue
+                if at < skip_to:
+                    later.append(at)
+                    continue
+                gone = after[at]
+                end = after[gone]
+                after[at], before[end], ids[at], ids[gone], waits[gone] = end, at, rank, -1, -1
+                waits[at] = -1
+                changed = [] if starts[end] else [(at, after[end])]
+                if not starts[at]:
+                    changed.append((before[at], end))
+                for first, last in changed:
+                    new = waits[first] = rank_of(text[first:last], -1)
+                    if new >= 0:
+                        if new in buckets:
+                            buckets[new].append(first)
+                        else:
+                            buckets[new] = [first]
+                            mark(new)
+                        if new <= rank:  # it comes before the piece's other pairs of this rank
+                            skip_to = ends[bisect_right(ends, at)]
+            if later:
+                if rank in buckets:
+                    buckets[rank] += later
+                else:
+                    buckets[rank] = later
+                    mark(rank)
+
+        found = np.array(ids, np.int32)
+        alive = found >= 0
+        cuts = (np.r_[0, np.cumsum(alive)][bounds] * 4).tolist()
+        flat = found[alive].tobytes()
+        return [flat[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
-class Remembered(dict):
-    """Pre-tokens with the bytes of their ids as 32-bit numbers."""
+class Encoder:
+    """Encodes pre-tokens and remembers the latest ones."""
 
     def __init__(self, table: RankTable):
         self.table = table
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.table.merge(piece.encode("utf-8", "replace")), np.int32).tobytes()
-        if len(piece) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[piece] = ids
-        return ids
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[list[str]]) -> list[bytes]:
+        """Ids of texts given as pre-tokens, as bytes of 32-bit numbers."""
+        used = set().union(*texts)
+        new = list(used - self.known.keys())
+        spelled = [piece.encode("utf-8", "replace") for piece in new]
+        whole = [self.table.ranks.get(piece) for piece in spelled]
+        self.known.update((piece, np.int32(rank).tobytes()) for piece, rank in zip(new, whole) if rank is not None)
+        parts = [n for n, rank in enumerate(whole) if rank is None]
+        if parts:
+            self.known.update(zip([new[n] for n in parts], self.table.merge([spelled[n] for n in parts])))
+        found = [b"".join(map(self.known.__getitem__, text)) for text in texts]
+        for piece in new:
+            if len(piece) > REMEMBERED_LENGTH:
+                del self.known[piece]
+        if len(self.known) > REMEMBERED:
+            self.known = {piece: self.known[piece] for piece in used if piece in self.known}
+        return found
 
 
 def load_ranks(rank_file: str | None = None) -> RankTable:
@@ -146,7 +192,7 @@ def encoder(table: RankTable):
     """A function from Arrow batches of ``doc_id``, ``text`` to ``doc_id``, ``ids``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Remembered(table)
+        known = Encoder(table)
         quick, careful = regex.compile(table.split), regex.compile(table.careful_split)
         for batch in larger_batches(batches, BLOCK_BYTES):
             data, offsets = utf8(batch.column("text"))
@@ -154,11 +200,12 @@ def encoder(table: RankTable):
                 part = batch.slice(first, last - first)
                 block = data[int(offsets[first]) : int(offsets[last])]
                 split = careful if len(block) and block.max() >= table.careful_from else quick
-                ids = []
-                for text in part.column("text").to_pylist():
-                    text = text or ""
-                    pieces = split.findall(text) if len(text) < LONG_TEXT else (m.group() for m in split.finditer(text))
-                    ids.append(b"".join(map(known.__getitem__, pieces)))
+                texts = [text or "" for text in part.column("text").to_pylist()]
+                if len(texts) == 1 and len(texts[0]) > LONG_TEXT:
+                    pieces = (found.group() for found in split.finditer(texts[0]))
+                    ids = [b"".join(known.encode([some])[0] for some in iter(lambda: list(islice(pieces, PART_TOKENS)), []))]
+                else:
+                    ids = known.encode([split.findall(text) for text in texts])
                 bounds = np.cumsum([0, *map(len, ids)]) // 4
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32)))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "ids"])

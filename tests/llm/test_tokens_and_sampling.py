@@ -8,6 +8,7 @@ import random
 import re
 from zlib import crc32
 
+import numpy as np
 import pytest
 
 from quotemill.llm import byte_pairs, resampling
@@ -38,7 +39,8 @@ def test_byte_pairs_equal_the_library(spark):
 def test_one_long_run_of_letters(spark):
     """A pre-token of 200,000 bytes takes as many steps as it has merges."""
     ranks = byte_pairs.load_ranks()
-    assert b"".join(ranks.tokens[i] for i in ranks.merge(b"ab" * 100_000)) == b"ab" * 100_000
+    ids = np.frombuffer(ranks.merge([b"ab" * 100_000])[0], np.int32)
+    assert ranks.decode(ids) == b"ab" * 100_000
 
 
 def drawn(texts, target, percent, least_words, seed):
