@@ -68,8 +68,9 @@ def to_fact_rows(df: DataFrame) -> DataFrame:
 def write_table(rows: DataFrame, name: str, mode: str = "append") -> None:
     """Append (or overwrite) ``rows`` into the catalog table ``name`` by column name.
 
-    An overwrite first writes the rows to a table of its own with the same
-    definition, so rows that can't be computed or don't fit leave ``name`` as it was.
+    An overwrite writes the rows to a folder of their own and then points the table
+    to it, so the old rows stay readable until the new ones are complete, whatever
+    fails. The old folder stays for readers that started earlier.
     """
     spark = rows.sparkSession
     rows = rows.select(*spark.table(name).columns)
@@ -77,10 +78,13 @@ def write_table(rows: DataFrame, name: str, mode: str = "append") -> None:
         rows.write.insertInto(name)
         return
     incoming = f"{name}_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE TABLE {incoming} LIKE {name} USING parquet")
+    place = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    folder = f"{place.rstrip('/')}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE {incoming} LIKE {name} USING parquet LOCATION '{folder}'")
     try:
         rows.write.insertInto(incoming)
-        spark.table(incoming).write.insertInto(name, overwrite=True)
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
     finally:
         spark.sql(f"DROP TABLE {incoming}")
 

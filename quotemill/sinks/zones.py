@@ -126,8 +126,8 @@ def read_landing_log(spark: SparkSession, raw_root: str) -> DataFrame:
     return landed_manifest(spark, raw_root).select("poll_id", "body")
 
 
-def read_raw_zone(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Landed bodies as ``(poll_id, body)``; one row per landed object."""
+def read_raw_zone(spark: SparkSession, raw_root: str | list[str]) -> DataFrame:
+    """Landed bodies as ``(poll_id, body)``, one row per object in the folder or folders."""
     raw = (
         spark.read.option("pathGlobFilter", "*.json")
         .option("recursiveFileLookup", "true")

@@ -19,7 +19,8 @@ import datetime as dt
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -31,7 +32,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStrea
 from quotemill.session import ship_code
 
 FETCH_SCHEMA = (
-    "collector string, lane string, chunk int, vs_currency string, requested_ids array<string>, "
+    "poll_id string, collector string, lane string, chunk int, vs_currency string, requested_ids array<string>, "
     "poll_ts timestamp, http_status int, error string, body string"
 )
 SOURCE_SCHEMA = "poll_ts timestamp, chunk int, requested_ids array<string>, http_status int, error string, body string"
@@ -69,9 +70,22 @@ def watchlist_chunks(watchlist: DataFrame, at=None, chunk_size: int = 50) -> Dat
     ).select("collector", "lane", "chunk", "vs_currency", F.col("_ids.asset_id").alias("requested_ids"))
 
 
-def fetch_chunks(chunks: DataFrame, endpoint: str, timeout: float = 10.0, tasks: int = 32) -> DataFrame:
+def request_id(collector: str, lane: str, sent: dt.datetime) -> str:
+    """A poll id with the time of the request, as in the poll log. Requests of one
+    second differ in the random part behind it."""
+    return f"{collector}-{lane[:1]}-{sent:%Y-%m-%d-%H-%M-%S}-{uuid.uuid4().hex}"
+
+
+def fetch_chunks(
+    chunks: DataFrame, endpoint: str, timeout: float = 10.0, tasks: int = 32, transport: Callable = fetch
+) -> DataFrame:
     """Send one request per chunk from the executors, spread over ``tasks`` tasks;
-    one row per response."""
+    one row per response, with an id of its own.
+
+    ``{collector}`` in ``endpoint`` stands for the collector's name. ``transport``
+    sends a request; it is called as ``fetch`` is. Reading the result
+    again sends the requests again, so store it before using it twice.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -79,10 +93,10 @@ def fetch_chunks(chunks: DataFrame, endpoint: str, timeout: float = 10.0, tasks:
             for rec in pdf.itertuples(index=False):
                 ids = list(rec.requested_ids)
                 sent = dt.datetime.now(dt.timezone.utc)
-                status, body, error = fetch(endpoint, ids, rec.vs_currency, timeout)
-                rows.append((rec.collector, rec.lane, rec.chunk, rec.vs_currency, ids, sent, status, error, body))
+                status, body, error = transport(endpoint.replace("{collector}", rec.collector), ids, rec.vs_currency, timeout)
+                rows.append((request_id(rec.collector, rec.lane, sent), rec.collector, rec.lane, rec.chunk, rec.vs_currency, ids, sent, status, error, body))
             yield pd.DataFrame(rows, columns=[
-                "collector", "lane", "chunk", "vs_currency", "requested_ids", "poll_ts", "http_status", "error", "body",
+                "poll_id", "collector", "lane", "chunk", "vs_currency", "requested_ids", "poll_ts", "http_status", "error", "body",
             ]).astype({"http_status": "Int32"})
 
     ship_code(chunks.sparkSession)
