@@ -107,7 +107,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
         .groupBy("text_sha256")
         .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     )
-    return hashed.join(groups, "text_sha256", "left").select(
+    return hashed.join(small_side(stored(groups)), "text_sha256", "left").select(
         "doc_id",
         F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

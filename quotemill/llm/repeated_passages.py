@@ -37,6 +37,8 @@ PIECE_STARTS = 1 << 20
 CROWD = 5_000
 #: Spans whose suffixes a bucket sorts at once, cut between anchors.
 SORTED_SPANS = 20_000
+#: Rows without a ``doc_id`` get one below this from their text while they are compared.
+LEAST_ID = -(1 << 62)
 
 
 def running_sums(data: np.ndarray) -> np.ndarray:
@@ -188,7 +190,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     crowded = suffixes.join(again, "prefix", "left_semi").groupBy("span").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     wholly = distinct.where("copies > 1").select("span", F.lit(0).cast("long").alias("first"), (F.col("starts") - 1).alias("last"))
     found = partly.union(crowded).union(wholly).groupBy("span").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    return spans.join(found, "span").select(
+    return spans.join(small_side(stored(found)), "span").select(
         "doc_id", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + LENGTH).alias("stop")
     )
 
@@ -221,9 +223,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ``kept_bytes``, the remaining bytes joined. Null texts count as empty, and
     texts shorter than ``LENGTH`` bytes stay whole. Matches never cross documents.
     A cut may fall inside a character, so the rest is bytes, not text. Repeated
-    rows are copies of each other; rows without a ``doc_id`` are left out.
+    rows are copies of each other, and rows without a ``doc_id`` take part like others.
     """
-    docs = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    own = F.xxhash64(text).bitwiseAND(-LEAST_ID - 1) + F.lit(2 * LEAST_ID)
+    docs = docs.select(F.coalesce("doc_id", own).alias("doc_id"), text.alias("text"))
     ranges = stored(
         repeated_ranges(docs).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
     )
@@ -237,7 +241,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         F.sha2("text", 256).alias("kept_sha256"), F.encode("text", "UTF-8").alias("kept_bytes"),
     )
     return changed.union(same).select(
-        "doc_id", (F.col("n_removed") + F.length("kept_bytes")).alias("n_bytes"), "n_removed", "n_spans", "kept_sha256", "kept_bytes"
+        F.when(F.col("doc_id") >= LEAST_ID, F.col("doc_id")).alias("doc_id"), (F.col("n_removed") + F.length("kept_bytes")).alias("n_bytes"), "n_removed", "n_spans", "kept_sha256", "kept_bytes"
     )
 
 

@@ -77,6 +77,13 @@ def test_repeated_passages_equal_brute_force(spark):
         assert (r.n_bytes, r.n_removed, r.kept_bytes) == (len(d), len(gone), kept)
 
 
+def test_passages_shared_with_rows_without_an_id(spark):
+    passage, own = " ".join(words(3, 90)), " ".join(words(4, 90))
+    rows = repeated_passages.without_repeats(table(spark, [(None, "x" + passage), (1, "y" + passage), (None, own), (None, None)])).collect()
+    left = sorted((r.doc_id or 0, r.n_removed, bytes(r.kept_bytes)) for r in rows)
+    assert left == sorted([(0, len(passage), b"x"), (1, len(passage), b"y"), (0, 0, own.encode()), (0, 0, b"")])
+
+
 def test_leaks(spark):
     item = " ".join(words(6, 40))
     benchmark = spark.createDataFrame([(1, item), (2, "too short"), (3, None), (4, " ".join(words(7, 30)))], "item_id long, text string")
