@@ -226,6 +226,17 @@ def volume_change(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def daily_figures(q: DataFrame) -> DataFrame:
+    """(coin_id, day, close, day_cap, day_volume, quotes) of the asset-days in ``q``."""
+    counts = q.groupBy(*qt.BUCKET).agg(F.count(F.lit(1)).alias("quotes"))
+    return (
+        qt.daily_close(q).join(counts, qt.BUCKET)
+        .join(qt.day_cap(q), qt.BUCKET, "left")
+        .join(qt.day_volume(q), qt.BUCKET, "left")
+        .select("coin_id", "day", "close", "day_cap", "day_volume", "quotes")
+    )
+
+
 def asset_daily_mart(spark: SparkSession, root: str) -> DataFrame:
     """Daily per-asset mart: close, return, cap, volume, quote count and cap rank."""
     q = _quotes(spark, root)

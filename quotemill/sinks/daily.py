@@ -48,8 +48,15 @@ def days_in(spark: SparkSession, name: str) -> set[str]:
 def replace_day(rows: DataFrame, name: str, day: dt.date, folder: str) -> None:
     """Make ``rows`` the only rows of ``day``. ``folder`` must be new."""
     fitting(rows.select(FACT_COLUMNS)).write.parquet(folder)
-    spark, part = rows.sparkSession, f"PARTITION ({DAY}='{day}')"
-    if str(day) in days_in(spark, name):
+    point_to(rows.sparkSession, name, day, folder)
+
+
+def point_to(spark: SparkSession, name: str, day: dt.date, folder: str | None) -> None:
+    """Let the files in ``folder`` be all rows of ``day``; without a folder it has none."""
+    part, known = f"PARTITION ({DAY}='{day}')", str(day) in days_in(spark, name)
+    if folder is None:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {part}")
+    elif known:
         spark.sql(f"ALTER TABLE {name} {part} SET LOCATION '{folder}'")
     else:
         spark.sql(f"ALTER TABLE {name} ADD {part} LOCATION '{folder}'")
