@@ -38,7 +38,8 @@ def ends_with(text, closing: str) -> Column:
     """True when the text's last non-blank character is ``closing``. The check
     gates the parser's input (not its output), so the parse stays one expression
     that Spark evaluates once per row however often it is used."""
-    return F.regexp_replace(_col(text), r"\s+$", "").endswith(closing)
+    t = _col(text)
+    return t.endswith(closing) | F.regexp_replace(t, r"\s+$", "").endswith(closing)
 
 
 def whole_value(text, closing: str, schema: str) -> Column:
@@ -57,8 +58,11 @@ QUOTED_MEASURE = r'(?<!\\)"(current_price|market_cap|total_volume)"\s*:\s*"([+-]
 def keep_quoted(text) -> Column:
     """JSON text in which a measure quoted as ``"NaN"`` or ``"Infinity"`` stays
     text. A blank is put before the word, as Spark takes the bare word for a
-    number, and splitting an array quotes the NaN token of real numbers."""
-    return F.regexp_replace(_col(text), QUOTED_MEASURE, '"$1":" $2"')
+    number, and splitting an array quotes the NaN token of real numbers. Few
+    bodies hold such a word in quotes, so only those are rewritten."""
+    t = _col(text)
+    suspect = t.contains('NaN"') | t.contains('INF"') | t.contains('Infinity"')
+    return F.when(suspect, F.regexp_replace(t, QUOTED_MEASURE, '"$1":" $2"')).otherwise(t)
 
 
 def body_elements(body) -> Column:

@@ -1,19 +1,25 @@
 """Catalog: infer the raw zone's schema and register it as a queryable table.
 
-Schema inference is Spark's own JSON inference, a distributed pass over every
-landed file; only the resulting schema (a handful of fields) reaches the
-driver. The raw zone is registered as an external table, so registering it
-again, or dropping the definition, never touches the landed files.
+Schema inference is Spark's own JSON inference, a distributed pass over the
+landed files; only the resulting schema (a handful of fields) reaches the
+driver. A crawl of the raw zone reads the days that got new objects and merges
+their schema with what earlier crawls found. The raw zone is registered as an
+external table, so registering it again, or dropping the definition, never
+touches the landed files.
 """
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotemill.plans.ingest import ingest, raw_root_for
 from quotemill.session import read_table, shared_dir, use_utc
+from quotemill.sinks.zones import changed_days, read_or_none
 
 DATABASE = "crypto_db"
 DATABASE_COMMENT = "Crypto market data landed from the quote provider"
@@ -22,14 +28,16 @@ RAW_TABLE = "market_data"
 # Zone folders are read recursively (one object per poll, in day folders) and
 # only data objects are picked up; the table has no partition columns.
 ZONE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+#: What each crawl of the raw zone found: days, their landed polls and the schema.
+CRAWLS = "_crawled"
 
 
-def infer_schema(spark: SparkSession, raw_root: str, fmt: str = "json") -> T.StructType:
+def infer_schema(spark: SparkSession, raw_root: str | list[str], fmt: str = "json", **options: str) -> T.StructType:
     """Schema inferred from every file under ``raw_root`` (JSON, CSV or Parquet).
 
     Inference runs with case-sensitive names so that keys differing only in
     case (``id`` and ``ID``) are reported as the separate fields they are."""
-    reader = spark.read.option("samplingRatio", "1.0").options(**ZONE_OPTIONS)
+    reader = spark.read.option("samplingRatio", "1.0").options(**ZONE_OPTIONS, **options)
     if fmt == "csv":
         reader = reader.option("header", "true").option("inferSchema", "true")
     before = spark.conf.get("spark.sql.caseSensitive", "false")
@@ -40,6 +48,64 @@ def infer_schema(spark: SparkSession, raw_root: str, fmt: str = "json") -> T.Str
         spark.conf.set("spark.sql.caseSensitive", before)
 
 
+def open_nulls(kind: T.DataType, known: T.DataType | None) -> T.DataType:
+    """``kind`` with the parts that ``known`` lacks, as they were always null,
+    typed as void. Spark reports them as strings, which later values may not be."""
+    if isinstance(kind, T.StructType):
+        types = {f.name: f.dataType for f in known.fields} if isinstance(known, T.StructType) else {}
+        return T.StructType([T.StructField(f.name, open_nulls(f.dataType, types.get(f.name))) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(open_nulls(kind.elementType, getattr(known, "elementType", None)))
+    return T.NullType() if known is None else kind
+
+
+def merge_types(a: T.DataType, b: T.DataType) -> T.DataType:
+    """The type that holds values of both: numbers widen to double, objects unite
+    their fields, and values that don't fit together become text."""
+    if a == b or isinstance(b, T.NullType):
+        return a
+    if isinstance(a, T.NullType):
+        return b
+    if isinstance(a, T.StructType) and isinstance(b, T.StructType):
+        types = {f.name: f.dataType for f in a.fields}
+        for f in b.fields:
+            types[f.name] = merge_types(types.get(f.name, T.NullType()), f.dataType)
+        return T.StructType([T.StructField(name, types[name]) for name in sorted(types)])
+    if isinstance(a, T.ArrayType) and isinstance(b, T.ArrayType):
+        return T.ArrayType(merge_types(a.elementType, b.elementType))
+    if isinstance(a, T.NumericType) and isinstance(b, T.NumericType):
+        return T.DoubleType()
+    return T.StringType()
+
+
+def close_nulls(kind: T.DataType) -> T.DataType:
+    """Void parts as strings, since files can't be read with a void column."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, close_nulls(f.dataType)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(close_nulls(kind.elementType))
+    return T.StringType() if isinstance(kind, T.NullType) else kind
+
+
+def crawl(spark: SparkSession, raw_root: str) -> T.StructType:
+    """The raw zone's schema. Only days that got objects since the last crawl are
+    read; their schema is noted beside the zone, and all noted ones are merged."""
+    place = f"{raw_root}/{CRAWLS}"
+    noted = read_or_none(spark, place)
+    days = changed_days(spark, raw_root, noted)
+    if days:
+        folders = [f"{raw_root}/day={row['day']}" for row in days]
+        known = infer_schema(spark, folders, dropFieldIfAllNull="true")
+        found = open_nulls(infer_schema(spark, folders), known).json()
+        rows = spark.createDataFrame(days, "day date, polls bigint").withColumn("schema", F.lit(found))
+        rows.coalesce(1).write.mode("append").parquet(place)
+        noted = spark.read.parquet(place)
+    if noted is None:
+        return T.StructType([])
+    schemas = [T.StructType.fromJson(json.loads(row["schema"])) for row in noted.select("schema").distinct().collect()]
+    return close_nulls(reduce(merge_types, schemas))
+
+
 def case_safe(schema: T.StructType) -> T.StructType:
     """One field per case-folded name (keys such as ``id`` and ``ID`` clash when
     the session resolves names case-insensitively); the lower-case spelling
@@ -64,12 +130,15 @@ def ensure_database(spark: SparkSession, name: str = DATABASE, comment: str = DA
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} COMMENT '{comment}' LOCATION '{location}'")
 
 
-def register_zone(spark: SparkSession, database: str, table: str, path: str, fmt: str = "json") -> str:
-    """Register an external table over ``path`` with the schema of the files that
-    are there now. Run again, it changes the table only if its place or schema did."""
+def register_zone(
+    spark: SparkSession, database: str, table: str, path: str, fmt: str = "json", schema: T.StructType | None = None
+) -> str:
+    """Register an external table over ``path`` with the given schema, or else that of
+    the files that are there now. Run again, it changes the table only if its place
+    or schema did."""
     ensure_database(spark, database)
     name = f"{database}.{table}"
-    schema = infer_schema(spark, path, fmt)
+    schema = schema or infer_schema(spark, path, fmt)
     if spark.conf.get("spark.sql.caseSensitive", "false") != "true":
         schema = case_safe(schema)
     if spark.catalog.tableExists(name):
@@ -84,12 +153,17 @@ def register_zone(spark: SparkSession, database: str, table: str, path: str, fmt
     return name
 
 
+def register_raw_zone(spark: SparkSession, raw_root: str) -> str:
+    """Crawl the raw zone and register it as ``crypto_db.raw_market_data``."""
+    return register_zone(spark, DATABASE, f"{TABLE_PREFIX}{RAW_TABLE}", raw_root, schema=crawl(spark, raw_root))
+
+
 def crawl_schema(spark: SparkSession, root: str) -> DataFrame:
     """Land the poll log, infer the raw zone's schema, return it as rows."""
     use_utc(spark)
     raw_root = raw_root_for(spark, root)
     ingest(read_table(spark, root, "poll_log"), raw_root)
-    return schema_rows(spark, f"{TABLE_PREFIX}{RAW_TABLE}", infer_schema(spark, raw_root))
+    return schema_rows(spark, f"{TABLE_PREFIX}{RAW_TABLE}", crawl(spark, raw_root))
 
 
 def catalog_crawl_register(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +172,7 @@ def catalog_crawl_register(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     raw_root = raw_root_for(spark, root)
     ingest(read_table(spark, root, "poll_log"), raw_root)
-    name = register_zone(spark, DATABASE, f"{TABLE_PREFIX}{RAW_TABLE}", raw_root)
+    name = register_raw_zone(spark, raw_root)
     return spark.table(name).groupBy().count().select(
         F.lit(DATABASE).alias("database"),
         F.lit(f"{TABLE_PREFIX}{RAW_TABLE}").alias("table_name"),

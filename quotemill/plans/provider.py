@@ -15,7 +15,7 @@ from quotemill.functions.timestamps import parse_iso_instant
 from quotemill.plans.ingest import ingest, raw_root_for
 from quotemill.plans.snapshots import stable_run
 from quotemill.session import read_table, use_utc, work_dir
-from quotemill.sinks.zones import landed_manifest, read_or_none
+from quotemill.sinks.zones import changed_days, landed_manifest, read_or_none
 from quotemill.sources import polls as pl
 
 ROI_FIELDS = {"times": "double", "currency": "string", "percentage": "double"}
@@ -115,15 +115,13 @@ def compact(log: DataFrame, raw_root: str, out: str) -> DataFrame:
     """
     spark = log.sparkSession
     accept_repeated_keys(spark)
-    landed = landed_manifest(spark, raw_root).withColumn("day", F.col("day").cast("date"))
-    counts = landed.groupBy("day").agg(F.count("*").alias("polls"))
     noted = read_or_none(spark, f"{out}/compacted")
-    changed = counts if noted is None else counts.join(noted, ["day", "polls"], "left_anti")
-    days = changed.collect()  # one row per calendar day
+    days = changed_days(spark, raw_root, noted)
     if days or noted is None:
         names = [row["day"] for row in days]
         polls = pl.distinct_polls(log, ["poll_id", "collector", "poll_ts"]).where(F.to_date("poll_ts").isin(names))
-        bodies = landed.where(F.col("day").isin(names)).select("poll_id", "body").join(polls, "poll_id")
+        landed = landed_manifest(spark, raw_root).where(F.col("day").cast("date").isin(names))
+        bodies = landed.select("poll_id", "body").join(polls, "poll_id")
         (
             typed_history(bodies)
             .hint("rebalance", "day")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quotemill.functions import json_body as jb
 from quotemill.functions.timestamps import POLL_STAMP_FORMAT, iso_micros_text
 from quotemill.operators import stage as st
-from quotemill.plans.catalog import DATABASE, RAW_TABLE, TABLE_PREFIX, register_zone
+from quotemill.plans.catalog import DATABASE, TABLE_PREFIX, register_raw_zone
 from quotemill.plans.ingest import ingest, raw_root_for
 from quotemill.plans.pipeline import raw_to_fact_refresh
 from quotemill.plans.snapshots import snapshot_records
@@ -80,8 +80,8 @@ def catalog_register(spark: SparkSession, root: str) -> DataFrame:
     log = _log(spark, root)
     raw_root = raw_root_for(spark, root)
     ingest(log, raw_root)
-    name = register_zone(spark, DATABASE, f"{TABLE_PREFIX}{RAW_TABLE}", raw_root)
-    register_zone(spark, DATABASE, f"{TABLE_PREFIX}{RAW_TABLE}", raw_root)
+    name = register_raw_zone(spark, raw_root)
+    register_raw_zone(spark, raw_root)
     return spark.sql(f"SHOW TABLES IN {DATABASE}").where(F.col("tableName").startswith(TABLE_PREFIX)).select(
         F.col("namespace").alias("database"), F.col("tableName").alias("table_name")
     ).where(F.concat_ws(".", "database", "table_name") == name)

@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.session import filesystem_for, ship_code
@@ -66,6 +66,15 @@ def landed_manifest(spark: SparkSession, raw_root: str) -> DataFrame:
     return batch.unionByName(stream.join(batch.select("poll_id"), "poll_id", "left_anti"))
 
 
+def changed_days(spark: SparkSession, raw_root: str, noted: DataFrame | None) -> list[Row]:
+    """Days whose number of landed polls isn't among the ``(day, polls)`` rows of
+    ``noted``: at most one row per calendar day. The raw zone only grows, so an
+    equal count means that nothing was added."""
+    landed = landed_manifest(spark, raw_root).groupBy(F.col("day").cast("date").alias("day"))
+    counts = landed.agg(F.count("*").alias("polls"))
+    return (counts if noted is None else counts.join(noted, ["day", "polls"], "left_anti")).collect()
+
+
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet files in ``path``, or None when nothing was written there yet."""
     try:
