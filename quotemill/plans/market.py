@@ -399,18 +399,33 @@ def approx_price_quantiles(spark: SparkSession, root: str, accuracy: int = 10000
     )
 
 
+#: Copies of a row are numbered in blocks of this size, so no task builds a long array.
+COPY_BLOCK = 10_000
+
+
+def sample_quotes(facts: DataFrame, seed: int, per_stratum: int) -> DataFrame:
+    """Up to ``per_stratum`` rows per asset and UTC day, drawn uniformly without
+    replacement. Equal rows are numbered, and a hash of the row, its number and
+    the seed decides, so each copy has its own chance and the same seed gives the
+    same sample however the input is partitioned."""
+    cols = facts.columns
+    counted = facts.where((F.col("coin_id") != "") & F.col("source_timestamp").isNotNull()).groupBy(*cols).agg(
+        F.count("*").alias("_n")
+    )
+    first = F.col("_block") * COPY_BLOCK
+    rows = (
+        counted.withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / COPY_BLOCK))))
+        .withColumn("_copy", F.explode(F.sequence(first, F.least(F.col("_n"), first + COPY_BLOCK) - 1)))
+        .withColumn("_day", F.to_date("source_timestamp"))
+    )
+    w = Window.partitionBy("coin_id", "_day").orderBy(F.xxhash64(F.lit(seed), "_copy", *cols), "_copy", *cols)
+    return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= per_stratum).select(*cols)
+
+
 def stratified_quote_sample(spark: SparkSession, root: str, seed: int = 7, per_stratum: int = 5) -> DataFrame:
-    """Up to ``per_stratum`` rows per asset and day, drawn uniformly by a seeded
-    hash of the row. The hash depends only on the row and the seed, so the same
-    seed gives the same sample however the input is partitioned."""
+    """A reproducible audit sample of the fact table, up to five rows per asset and day."""
     use_utc(spark)
-    f = read_table(spark, root, "market_facts").where(
-        (F.col("coin_id") != "") & F.col("source_timestamp").isNotNull()
-    )
-    cols = f.columns
-    f = f.withColumn("day", F.to_date("source_timestamp"))
-    w = Window.partitionBy("coin_id", "day").orderBy(F.xxhash64(F.lit(seed), *cols), *cols)
-    return f.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= per_stratum).select(*cols)
+    return sample_quotes(read_table(spark, root, "market_facts"), seed, per_stratum)
 
 
 def measure_profile(spark: SparkSession, root: str) -> DataFrame:
