@@ -145,9 +145,8 @@ def correlation_clusters(spark: SparkSession, root: str, min_days: int = 20, thr
     least ``min_days`` common return days; cluster = smallest member id."""
     r = materialise(_log_returns(spark, root))
     nodes = r.select(F.col("coin_id").alias("node")).distinct()
-    links = correlations(r, min_days).where(F.col("correlation") >= threshold).select(
-        F.col("coin_a").alias("a"), F.col("coin_b").alias("b")
-    )
+    linked = correlations(r, min_days).where(F.col("correlation") >= threshold)
+    links = materialise(linked.select(F.col("coin_a").alias("a"), F.col("coin_b").alias("b")))
     labels = connected_components(nodes, links)
     size = F.count(F.lit(1)).over(Window.partitionBy("label"))
     return labels.select(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions import json_body as jb
-from quotemill.functions.timestamps import POLL_STAMP_FORMAT, iso_micros_text
+from quotemill.functions.timestamps import iso_micros_text
 from quotemill.operators import stage as st
 from quotemill.plans.catalog import DATABASE, TABLE_PREFIX, register_raw_zone
 from quotemill.plans.ingest import ingest, raw_root_for
@@ -25,7 +25,7 @@ from quotemill.schemas import FACT_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_SOURCE
 from quotemill.session import read_table, use_utc, work_dir
 from quotemill.sinks.facts import create_fact_table as define_fact_table
 from quotemill.sinks.facts import coerce_time, to_fact_rows, write_table
-from quotemill.sinks.zones import overwrite_parquet, read_raw_zone
+from quotemill.sinks.zones import object_key, overwrite_parquet, read_raw_zone
 from quotemill.sources import polls as pl
 
 
@@ -152,15 +152,11 @@ def stamp_snapshot(spark: SparkSession, root: str, source: str = SNAPSHOT_SOURCE
 
 
 def batch_names(spark: SparkSession, root: str) -> DataFrame:
-    """Names derived from each poll's time: the raw object stamp (to the second)
-    and the CSV day."""
-    p = pl.distinct_polls(_log(spark, root), ["poll_id", "collector", "poll_ts"])
-    stamp = F.date_format("poll_ts", POLL_STAMP_FORMAT)
-    return p.select(
-        "poll_id",
-        F.concat("collector", F.lit("/raw/market_data_"), stamp, F.lit(".json")).alias("object_key"),
-        F.concat(F.lit("crypto_prices_"), F.date_format("poll_ts", "yyyy-MM-dd"), F.lit(".csv")).alias("csv_name"),
-    )
+    """Where the output of each storable response goes: its object below the raw
+    zone, and the folder of its day among the daily CSV snapshots."""
+    polls = pl.landable_polls(_log(spark, root), ["poll_ts"]).withColumn("day", F.to_date("poll_ts"))
+    day_folder = F.concat(F.lit("day="), F.col("day").cast("string"))
+    return polls.select("poll_id", object_key("poll_id", "day").alias("object_key"), day_folder.alias("csv_folder"))
 
 
 def payload_json(spark: SparkSession, root: str) -> DataFrame:

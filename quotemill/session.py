@@ -52,6 +52,20 @@ def read_table(spark: SparkSession, root: str, name: str):
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def full_location(location: str, default: str) -> str:
+    """``location`` with the file system that Spark takes it from: a plain path
+    lies on ``default`` (``fs.defaultFS``), not on the disk of whoever opens it."""
+    if not location.startswith("/") or default.startswith("file:"):
+        return location
+    return default.rstrip("/") + location
+
+
+def located(spark: SparkSession, location: str) -> str:
+    """``location`` for writers outside Spark, on the session's own storage."""
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    return full_location(location, settings.get("fs.defaultFS", "file:///"))
+
+
 def filesystem_for(location: str):
     """A pyarrow filesystem and path for a folder given as a plain path, a
     ``file:`` URI (with or without ``//``) or any other URI pyarrow knows
@@ -97,7 +111,7 @@ def ship_code(spark: SparkSession) -> None:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    target = f"{shared_dir(spark)}/quotemill/code/{app}/quotemill.zip"
+    target = located(spark, f"{shared_dir(spark)}/quotemill/code/{app}/quotemill.zip")
     filesystem, path = filesystem_for(target)
     filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
     with filesystem.open_output_stream(path) as out:

@@ -32,7 +32,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.session import filesystem_for, ship_code
+from quotemill.session import filesystem_for, located, ship_code
 
 MANIFEST = "_landed"
 #: Manifest of the polls that a stream landed. A stream's sink keeps a log of its
@@ -54,6 +54,13 @@ def object_name(poll_id: str) -> str:
     return urllib.parse.quote_plus(poll_id, safe="*") + ".json"
 
 
+def object_key(poll_id: str, day: str) -> F.Column:
+    """Where the object of column ``poll_id`` lies below the raw zone: the folder of
+    its ``day`` and the name that ``object_name`` gives it."""
+    name = F.replace(F.url_encode(poll_id), F.lit("%7E"), F.lit("~"))
+    return F.concat(F.lit("day="), F.col(day).cast("string"), F.lit("/"), name, F.lit(".json"))
+
+
 def landed_manifest(spark: SparkSession, raw_root: str) -> DataFrame:
     """Polls recorded as landed in ``raw_root``, by batch jobs or streams (empty
     when nothing landed). A poll that both landed is listed once."""
@@ -85,13 +92,11 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def write_objects(raw_root: str):
+def write_objects(spark: SparkSession, raw_root: str):
     """A ``mapInPandas`` function writing each ``(poll_id, day, body)`` row as
     its object and returning the manifest rows."""
-    return _write_objects(raw_root)
-
+    raw_root = located(spark, raw_root)
 
-def _write_objects(raw_root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, base = filesystem_for(raw_root)
         made: set[str] = set()
@@ -124,7 +129,7 @@ def land_bodies(bodies: DataFrame, raw_root: str) -> DataFrame:
     new = bodies.select(
         "poll_id", F.col("day").cast("string").alias("day"), one_line("body").alias("body")
     )
-    landed = new.mapInPandas(_write_objects(raw_root), MANIFEST_SCHEMA)
+    landed = new.mapInPandas(write_objects(spark, raw_root), MANIFEST_SCHEMA)
     landed.write.mode("append").partitionBy("day").parquet(f"{raw_root}/{MANIFEST}")
     return landed_manifest(spark, raw_root).select("poll_id", "location")
 
