@@ -32,14 +32,15 @@ PIECE_CHARACTERS = 1 << 20
 def ngram_counts(text: str) -> np.ndarray:
     """Counts of the hashed n-grams of one to three characters, for the whole text."""
     counts = np.zeros(BUCKETS, np.int64)
+    text = f" {text}"
     for at in range(0, len(text), PIECE_CHARACTERS):
-        piece = f" {text}" if at == 0 else text[at - 2 : at + PIECE_CHARACTERS]
-        piece = piece[: PIECE_CHARACTERS + 2].lower()
+        again = min(at, 2)  # characters of the piece before, for n-grams that reach back into it
+        piece = text[at - again : at + PIECE_CHARACTERS].lower()
         codes = np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), np.uint32)
         one = codes * np.uint32(0x9E3779B1)
         two = (one[:-1] ^ np.uint32(0x5BD1E995)) * np.uint32(31) + one[1:]
         three = two[:-1] * np.uint32(0x85EBCA6B) + one[2:]
-        for hashes in (one, two * np.uint32(0xC2B2AE35), three * np.uint32(0x27D4EB2F)):
+        for hashes in (one[again:], two[again // 2 :] * np.uint32(0xC2B2AE35), three * np.uint32(0x27D4EB2F)):
             counts += np.bincount(hashes >> np.uint32(32 - 14), minlength=BUCKETS)
     return counts
 
@@ -83,6 +84,25 @@ class LanguageModel:
         return self.languages[best], float(likely[best])
 
 
+VECTORS = "doc_id long, lang string, buckets array<long>, tfidf array<double>"
+
+
+def vectors(model: LanguageModel):
+    """A function from Arrow batches of labelled texts to their TF-IDF vectors, which
+    have at most ``BUCKETS`` entries however long a text is."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [model.vector(text.as_py()) for text in batch.column("text")]
+            buckets = pa.array([b for b, _ in found], pa.list_(pa.int64()))
+            tfidf = pa.array([v for _, v in found], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("lang"), buckets, tfidf], ["doc_id", "lang", "buckets", "tfidf"]
+            )
+
+    return run
+
+
 def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of ``docs``.
 
@@ -108,10 +128,11 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageM
     share = F.lit(0.0)
     for language, rate in rates.items():
         share = F.when(F.col("lang") == language, rate).otherwise(share)
-    sample = labelled.where(draw < share).select("doc_id", "text", "lang").toArrow().sort_by("doc_id")
+    drawn = labelled.where(draw < share).select("doc_id", "text", "lang")
+    sample = map_batches(drawn, vectors(model), VECTORS).toArrow().sort_by([("doc_id", "ascending"), ("lang", "ascending")])
     rows = [
-        (*model.vector(text), model.languages.index(language))
-        for text, language in zip(sample["text"].to_pylist(), sample["lang"].to_pylist())
+        (buckets.values.to_numpy(), values.values.to_numpy(), model.languages.index(language.as_py()))
+        for buckets, values, language in zip(sample["buckets"], sample["tfidf"], sample["lang"])
     ]
     tune = rows[::5] if len(rows) >= 50 else []
     learn = [r for i, r in enumerate(rows) if i % 5] if tune else rows

@@ -34,7 +34,8 @@ class Notice(NamedTuple):
     base: bool = False  # a plain mention by name
 
 
-#: Names and opening sentences of common licences.
+#: Names of common licences, and sentences from their texts or from the notices that
+#: files carry. A key phrase is long enough to tell a licence from similar ones.
 NOTICES = (
     Notice("mit", "mit license", 2, True),
     Notice("apache", "apache license", 2, True),
@@ -49,7 +50,16 @@ NOTICES = (
     Notice("cc-by", "cc by", 2),
     Notice("cc-by-nc", "cc by nc", 3),
     Notice("cc-by-sa", "cc by sa", 3),
-    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", 7),
+    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", 11),
+    Notice("bsl", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license", 13),
+    Notice("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at", 12),
+    Notice("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation", 17),
+    Notice("lgpl", "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation", 18),
+    Notice("agpl", "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation", 18),
+    Notice("mpl", "this source code form is subject to the terms of the mozilla public license", 14),
+    Notice("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license", 17),
+    Notice("zlib", "in no event will the authors be held liable for any damages arising from the use of this software", 19),
+    Notice("cc0", "has waived all copyright and related or neighboring rights to", 9),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", 8),
     Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", 8),
     Notice("unlicense", "this is free and unencumbered software released into the public domain", 6),
@@ -64,14 +74,21 @@ def key_phrase(notice: Notice) -> list[bytes]:
     return split_words(notice.text)[: notice.key_words]
 
 
-def postings(frequencies: Mapping[bytes, int]) -> dict[bytes, list[tuple[int, int]]]:
-    """Indexed word to (notice number, position in its key phrase)."""
-    index = defaultdict(list)
+class Index(NamedTuple):
+    postings: Mapping[bytes, list[tuple[int, int]]]  # word to (notice number, position in its key phrase)
+    rarest: frozenset[bytes]  # one word of each notice; a text without any of them has no notice
+
+
+def build_index(frequencies: Mapping[bytes, int]) -> Index:
+    """Index of the rarest words of all key phrases."""
+    postings, rarest = defaultdict(list), set()
     for n, notice in enumerate(NOTICES):
         key = key_phrase(notice)
-        for place in sorted(range(len(key)), key=lambda p: (frequencies.get(key[p], 0), p))[:RARE_WORDS]:
-            index[key[place]].append((n, place))
-    return dict(index)
+        places = sorted(range(len(key)), key=lambda p: (frequencies.get(key[p], 0), p))[:RARE_WORDS]
+        rarest.add(key[places[0]])
+        for place in places:
+            postings[key[place]].append((n, place))
+    return Index(dict(postings), frozenset(rarest))
 
 
 def document_frequencies(docs: DataFrame) -> dict[bytes, int]:
@@ -95,13 +112,14 @@ class Found(NamedTuple):
     match: float  # share of the notice's words that stand where they should
 
 
-def find_notices(words: list[bytes], index: Mapping[bytes, list[tuple[int, int]]]) -> list[Found]:
+def find_notices(words: list[bytes], index: Index) -> list[Found]:
     """All places where a notice's key phrase stands."""
+    if index.rarest.isdisjoint(words):
+        return []
     agreeing: Counter[tuple[int, int]] = Counter()
     for at, word in enumerate(words):
-        if word in index:
-            for n, place in index[word]:
-                agreeing[n, at - place] += 1
+        for n, place in index.postings.get(word, ()):
+            agreeing[n, at - place] += 1
     found = []
     for (n, start), hits in agreeing.items():
         key = key_phrase(NOTICES[n])
@@ -121,7 +139,7 @@ def licences(docs: DataFrame) -> DataFrame:
     distinct, sorted and comma-joined (empty if none); ``score``, the best match
     from 0 to 1. A null text counts as empty. Repeated rows get equal results.
     """
-    index = postings(document_frequencies(docs))
+    index = build_index(document_frequencies(docs))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -118,6 +118,42 @@ def test_licences(spark):
     assert (rows[2].n_base, rows[2].first_word, rows[2].labels) == (0, None, "") and rows[900].n_words == 0
 
 
+def test_licences_equal_brute_force(spark):
+    """Texts made of whole, cut and overlapping notices, so that many come close."""
+    rng = random.Random(5)
+    notices = [n.text.split() for n in licenses.NOTICES]
+    texts = []
+    for i in range(300):
+        parts = [p[rng.choice([0, 0, 0, 1]) : rng.choice([len(p), len(p), 2, 9])] for p in rng.choices(notices, k=rng.randrange(5))]
+        texts.append((i, " ".join(w for p in parts for w in [*p, *rng.choices(["the", "mit", "license", "é"], k=rng.randrange(3))])))
+    for r in licenses.licences(table(spark, texts)).collect():
+        own = texts[r.doc_id][1].split()
+        places = [
+            (n, at) for n in licenses.NOTICES for at in range(len(own))
+            if own[at : at + n.key_words] == n.text.split()[: n.key_words]
+        ]
+        base = [at for n, at in places if n.base]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(own), len(base), min(base, default=None), max(base, default=None))
+        assert r.labels == ",".join(sorted({n.label for n, _ in places}))
+        assert r.base_labels == ",".join(sorted({n.label for n, _ in places if n.base}))
+
+
+def test_texts_above_a_megabyte(spark):
+    """Longer than every block in which texts are worked on."""
+    from sentencepiece import SentencePieceProcessor
+
+    long = words(12, 230_000)
+    docs = table(spark, [(1, " ".join(long)), (2, " ".join(["changed", *long[1:]])), (3, " ".join(long[:1000]))])
+    sets = {r.doc_id: r for r in near_dedup.near_duplicates(docs).collect()}
+    assert sets[1].n_shingles == len({tuple(long[i : i + 5]) for i in range(len(long) - 4)})
+    assert [sets[i].component_id for i in (1, 2, 3)] == [1, 1, 3]
+    library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    ids = pieces.encoded(docs.where("doc_id = 1"), pieces.load_pieces()).first().ids
+    assert ids == library.encode(" ".join(long))
+    counts, piece = language_id.ngram_counts(" ".join(long)), language_id.PIECE_CHARACTERS
+    assert len(" ".join(long)) > piece and counts.sum() == 3 * (len(" ".join(long)) + 1) - 3
+
+
 def test_shards_are_even_and_stable():
     before = sharding.lookup_table({f"s{i}": 1 for i in range(10)}, 10_007)
     after = sharding.lookup_table({f"s{i}": 1 for i in range(9)}, 10_007)
@@ -181,3 +217,22 @@ def test_scores_follow_the_shares_of_all_labels(spark):
 ])
 def test_empty_tables(spark, operator):
     assert operator(table(spark, [])).count() == 0
+
+
+def test_empty_tables_with_other_inputs(spark):
+    none = table(spark, [])
+    benchmark = spark.createDataFrame([(1, "some item")], "item_id long, text string")
+    assert language_id.predicted(none, language_id.train(none)).count() == 0
+    assert decontamination.leaks(none, benchmark).count() == decontamination.leaks(table(spark, ODD), benchmark.limit(0)).count() == 0
+    assert pieces.round_trip(none, pieces.load_pieces()).count() == 0
+    assert sharding.place(none, {"a": 1}).count() == 0
+    labels = spark.createDataFrame([], "doc_id long, label int")
+    assert toxicity.scored(none, *toxicity.train(none, labels)).count() == 0
+
+
+def test_the_whole_pipeline(spark, sf0001):
+    docs = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    rows = corpus_pipeline.run(spark, sf0001).collect()
+    assert len({r.doc_id for r in rows}) == len(rows) and 0.5 * len(docs) < len(rows) < len(docs)
+    assert all(r.decoded_sha256 == hashlib.sha256(docs[r.doc_id].encode()).hexdigest() for r in rows)
+    assert len({" ".join(docs[r.doc_id].split()) for r in rows}) == len(rows)
