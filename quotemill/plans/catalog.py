@@ -3,8 +3,12 @@
 Schema inference is Spark's own JSON inference, a distributed pass over the
 landed files; only the resulting schema (a handful of fields) reaches the
 driver. A crawl of the raw zone reads the days that got new objects and merges
-their schema with what earlier crawls found. The raw zone is registered as an
-external table, so registering it again, or dropping the definition, never
+their schema with what earlier crawls found.
+
+The raw zone holds one small object per poll, and a table over them would make
+the driver list them all for every query. So a crawl also copies the bodies it
+reads into a few large files per day, one body a line, and the external table is
+defined over these. Registering it again, or dropping the definition, never
 touches the landed files.
 """
 
@@ -19,7 +23,7 @@ from pyspark.sql import types as T
 
 from quotemill.plans.ingest import ingest, raw_root_for
 from quotemill.session import read_table, shared_dir, use_utc
-from quotemill.sinks.zones import changed_days, read_or_none
+from quotemill.sinks.zones import changed_days, landed_objects, read_or_none
 
 DATABASE = "crypto_db"
 DATABASE_COMMENT = "Crypto market data landed from the quote provider"
@@ -30,6 +34,9 @@ RAW_TABLE = "market_data"
 ZONE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 #: What each crawl of the raw zone found: days, their landed polls and the schema.
 CRAWLS = "_crawled"
+#: The bodies of all crawled objects by day, one a line.
+BODIES = "_bodies"
+BODY_OPTIONS = {"pathGlobFilter": "*.txt"}
 
 
 def infer_schema(spark: SparkSession, raw_root: str | list[str], fmt: str = "json", **options: str) -> T.StructType:
@@ -37,7 +44,7 @@ def infer_schema(spark: SparkSession, raw_root: str | list[str], fmt: str = "jso
 
     Inference runs with case-sensitive names so that keys differing only in
     case (``id`` and ``ID``) are reported as the separate fields they are."""
-    reader = spark.read.option("samplingRatio", "1.0").options(**ZONE_OPTIONS, **options)
+    reader = spark.read.option("samplingRatio", "1.0").options(**ZONE_OPTIONS | options)
     if fmt == "csv":
         reader = reader.option("header", "true").option("inferSchema", "true")
     before = spark.conf.get("spark.sql.caseSensitive", "false")
@@ -87,6 +94,15 @@ def close_nulls(kind: T.DataType) -> T.DataType:
     return T.StringType() if isinstance(kind, T.NullType) else kind
 
 
+def copy_bodies(spark: SparkSession, raw_root: str, days: list[str]) -> list[str]:
+    """Bring the large files of ``days`` up to date with their objects and return
+    their folders."""
+    place = f"{raw_root}/{BODIES}"
+    bodies = landed_objects(spark, raw_root, days).select("day", "body").hint("rebalance", "day")
+    bodies.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").text(place)
+    return [f"{place}/day={day}" for day in days]
+
+
 def crawl(spark: SparkSession, raw_root: str) -> T.StructType:
     """The raw zone's schema. Only days that got objects since the last crawl are
     read; their schema is noted beside the zone, and all noted ones are merged."""
@@ -94,9 +110,9 @@ def crawl(spark: SparkSession, raw_root: str) -> T.StructType:
     noted = read_or_none(spark, place)
     days = changed_days(spark, raw_root, noted)
     if days:
-        folders = [f"{raw_root}/day={row['day']}" for row in days]
-        known = infer_schema(spark, folders, dropFieldIfAllNull="true")
-        found = open_nulls(infer_schema(spark, folders), known).json()
+        folders = copy_bodies(spark, raw_root, [str(row["day"]) for row in days])
+        known = infer_schema(spark, folders, dropFieldIfAllNull="true", **BODY_OPTIONS)
+        found = open_nulls(infer_schema(spark, folders, **BODY_OPTIONS), known).json()
         rows = spark.createDataFrame(days, "day date, polls bigint").withColumn("schema", F.lit(found))
         rows.coalesce(1).write.mode("append").parquet(place)
         noted = spark.read.parquet(place)
@@ -131,14 +147,15 @@ def ensure_database(spark: SparkSession, name: str = DATABASE, comment: str = DA
 
 
 def register_zone(
-    spark: SparkSession, database: str, table: str, path: str, fmt: str = "json", schema: T.StructType | None = None
+    spark: SparkSession, database: str, table: str, path: str, fmt: str = "json", schema: T.StructType | None = None,
+    **options: str,
 ) -> str:
     """Register an external table over ``path`` with the given schema, or else that of
     the files that are there now. Run again, it changes the table only if its place
     or schema did."""
     ensure_database(spark, database)
     name = f"{database}.{table}"
-    schema = schema or infer_schema(spark, path, fmt)
+    schema = schema or infer_schema(spark, path, fmt, **options)
     if spark.conf.get("spark.sql.caseSensitive", "false") != "true":
         schema = case_safe(schema)
     if spark.catalog.tableExists(name):
@@ -149,13 +166,14 @@ def register_zone(
             spark.catalog.refreshTable(name)
             return name
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source=fmt, schema=schema, **ZONE_OPTIONS)
+    spark.catalog.createTable(name, path=path, source=fmt, schema=schema, **ZONE_OPTIONS | options)
     return name
 
 
 def register_raw_zone(spark: SparkSession, raw_root: str) -> str:
     """Crawl the raw zone and register it as ``crypto_db.raw_market_data``."""
-    return register_zone(spark, DATABASE, f"{TABLE_PREFIX}{RAW_TABLE}", raw_root, schema=crawl(spark, raw_root))
+    schema = crawl(spark, raw_root)
+    return register_zone(spark, DATABASE, f"{TABLE_PREFIX}{RAW_TABLE}", f"{raw_root}/{BODIES}", schema=schema, **BODY_OPTIONS)
 
 
 def crawl_schema(spark: SparkSession, root: str) -> DataFrame:

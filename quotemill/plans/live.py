@@ -42,13 +42,13 @@ def landed_prices(requests: DataFrame, raw_root: str) -> DataFrame:
 
     One row per ``collector``, ``lane`` and ``asset_id``: ``poll_id``, ``status`` and
     ``error`` of its request, and ``price_usd`` as the raw zone has it, null where the
-    response doesn't hold the asset. Only the day folders of these requests are read.
+    response doesn't hold the asset. Only objects of these requests' days are read.
     """
     asked = requests.select("collector", "lane", F.explode("requested_ids").alias("asset_id"), "poll_id", "status", "error")
     days = [row.day for row in requests.where("status = 200").select(F.to_date("poll_ts").cast("string").alias("day")).distinct().collect()]
     if not days:
         return asked.withColumn("price_usd", F.lit(None).cast("double"))
-    objects = read_raw_zone(requests.sparkSession, [f"{raw_root}/day={day}" for day in days])
+    objects = read_raw_zone(requests.sparkSession, raw_root, days)
     objects = objects.join(requests.select("poll_id"), "poll_id", "left_semi")
     elements = objects.select("poll_id", F.explode(jb.body_elements("body")).alias("element"))
     quote = jb.parse_element(F.col("element"))

@@ -61,6 +61,14 @@ def test_ingest_lands_each_storable_response_once(spark, scratch):
     assert log_rows == sorted(tuple(r) for r in read_raw_zone(spark, raw_root).collect())
 
 
+def test_objects_are_not_listed_when_the_raw_zone_is_read(spark, scratch):
+    raw_root = f"{scratch}/raw"
+    ingest(polls(spark, [poll(str(n), n, PRETTY) for n in range(20)]), raw_root)
+    bodies = read_raw_zone(spark, raw_root)
+    assert bodies.count() == 20
+    assert not [file for file in bodies.inputFiles() if file.endswith(".json")]
+
+
 def test_stage_from_raw_zone_fills_absent_source_time(spark, scratch):
     log = polls(spark, [poll("a", 0, PRETTY), poll("b", 10, NAN_BODY)])
     raw_root = f"{scratch}/raw"
