@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from quotemill.plans import catalog
 from quotemill.plans.ingest import ingest
 from quotemill.sinks.zones import object_name
-from tests.builders import poll, polls
+from tests.builders import poll, polls, write_tables
 
 DAY = 24 * 60
 
@@ -49,3 +49,20 @@ def test_merged_schema_equals_one_inference(spark, scratch):
 def test_values_that_do_not_fit_together_become_text():
     assert catalog.merge_types(T.LongType(), T.BooleanType()) == T.StringType()
     assert catalog.merge_types(T.ArrayType(T.LongType()), T.StructType([])) == T.StringType()
+
+
+def busy_day(spark, scratch):
+    """A poll log with several polls on each of two days."""
+    quote = '{"id": "alpha", "symbol": "a", "current_price": 1.5, "market_cap": 2, "total_volume": 3}'
+    rows = [poll(f"{d}{n}", d * DAY + n, f"[{quote}, {quote}]") for d in range(2) for n in range(20)]
+    return write_tables(scratch, poll_log=polls(spark, rows))
+
+
+def files_of_raw_table(spark):
+    return len(spark.table(f"{catalog.DATABASE}.{catalog.TABLE_PREFIX}{catalog.RAW_TABLE}").inputFiles())
+
+
+def test_raw_table_does_not_list_a_file_per_poll(spark, scratch):
+    root = busy_day(spark, scratch)
+    assert catalog.catalog_crawl_register(spark, root).first().row_count == 80
+    assert files_of_raw_table(spark) == 2
