@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from quotemill.plans import catalog
-from quotemill.plans.ingest import ingest
+from quotemill.plans import catalog, pipeline, steps
+from quotemill.plans.ingest import ingest, raw_root_for
 from quotemill.sinks.zones import object_name
 from tests.builders import poll, polls, write_tables
 
@@ -66,3 +66,8 @@ def test_raw_table_does_not_list_a_file_per_poll(spark, scratch):
     root = busy_day(spark, scratch)
     assert catalog.catalog_crawl_register(spark, root).first().row_count == 80
     assert files_of_raw_table(spark) == 2
+
+
+def test_registering_twice_lists_a_file_per_day(spark, scratch):
+    assert steps.catalog_register(spark, busy_day(spark, scratch)).count() == 1
+    assert files_of_raw_table(spark) == 2
