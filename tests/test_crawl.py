@@ -71,3 +71,9 @@ def test_raw_table_does_not_list_a_file_per_poll(spark, scratch):
 def test_registering_twice_lists_a_file_per_day(spark, scratch):
     assert steps.catalog_register(spark, busy_day(spark, scratch)).count() == 1
     assert files_of_raw_table(spark) == 2
+
+
+def test_schema_is_inferred_from_a_file_per_day(spark, scratch):
+    root = busy_day(spark, scratch)
+    assert {r.column for r in catalog.crawl_schema(spark, root).collect()} == {"id", "symbol", "current_price", "market_cap", "total_volume"}
+    assert len(spark.read.text(f"{raw_root_for(spark, root)}/{catalog.BODIES}").inputFiles()) == 2
