@@ -77,3 +77,8 @@ def test_schema_is_inferred_from_a_file_per_day(spark, scratch):
     root = busy_day(spark, scratch)
     assert {r.column for r in catalog.crawl_schema(spark, root).collect()} == {"id", "symbol", "current_price", "market_cap", "total_volume"}
     assert len(spark.read.text(f"{raw_root_for(spark, root)}/{catalog.BODIES}").inputFiles()) == 2
+
+
+def test_refresh_registers_a_file_per_day(spark, scratch):
+    assert pipeline.raw_to_fact_refresh(spark, busy_day(spark, scratch)).count() == 80
+    assert files_of_raw_table(spark) == 2
