@@ -82,3 +82,8 @@ def test_schema_is_inferred_from_a_file_per_day(spark, scratch):
 def test_refresh_registers_a_file_per_day(spark, scratch):
     assert pipeline.raw_to_fact_refresh(spark, busy_day(spark, scratch)).count() == 80
     assert files_of_raw_table(spark) == 2
+
+
+def test_market_pipeline_registers_a_file_per_day(spark, scratch):
+    assert steps.market_pipeline(spark, busy_day(spark, scratch)).count() == 80
+    assert files_of_raw_table(spark) == 2
