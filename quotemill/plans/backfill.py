@@ -45,7 +45,7 @@ def backfill(staged: DataFrame, name: str, quarantine: str, days_at_once: int =
     rows.where(F.col(DAY).isNull()).drop(DAY).write.mode("append").parquet(quarantine)
     folder = work_dir(spark, "backfill")
     # Staged rows are read by day from here on.
-    rows.where(F.col(DAY).isNotNull()).repartition(DAY, F.hour("source_timestamp")).write.partitionBy(DAY).parquet(f"{folder}/staged")
+    rows.where(F.col(DAY).isNotNull()).hint("rebalance", DAY).write.partitionBy(DAY).parquet(f"{folder}/staged")
     rows = spark.read.schema(rows.schema).parquet(f"{folder}/staged")
     days = rows.groupBy(DAY).agg(
         F.count("*").alias("staged_rows"), F.min("source_timestamp").alias("first"), F.max("source_timestamp").alias("last"),

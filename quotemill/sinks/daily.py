@@ -25,7 +25,7 @@ def create_daily_table(facts: DataFrame, name: str, location: str) -> None:
     spark = facts.sparkSession
     spark.sql(f"CREATE TABLE {name} ({FACT_DDL}, {DAY} DATE) USING parquet PARTITIONED BY ({DAY}) LOCATION '{location}'")
     rows = to_fact_rows(facts).withColumn(DAY, F.to_date("source_timestamp"))
-    rows.repartition(DAY, F.hour("source_timestamp")).write.insertInto(name)
+    rows.hint("rebalance", DAY).write.insertInto(name)
 
 
 def fitting(rows: DataFrame) -> DataFrame:

@@ -80,3 +80,17 @@ def test_an_overwrite_that_fails_keeps_the_old_rows(spark, scratch):
     assert rows_of(spark, name) == [(str(wall(0)), "a", 1.0)]
     write_table(spark.table(name).withColumn("price_usd", F.lit(2.0)), name, "overwrite")  # from the rows it replaces
     assert rows_of(spark, name) == [(str(wall(0)), "a", 2.0)]
+
+
+def test_a_busy_hour_is_written_by_several_tasks(spark, scratch):
+    key, name = "spark.sql.adaptive.advisoryPartitionSizeInBytes", f"default.busy_{scratch.rpartition('-')[2]}".lower()
+    rows = spark.range(0, 40000, 1, 8).select(
+        F.lit("a").alias("coin_id"), F.lit("a").alias("coin_symbol"), F.rand(1).alias("price_usd"), F.rand(2).alias("market_cap_usd"),
+        F.rand(3).alias("volume_24h_usd"), F.lit(wall(5)).cast("timestamp_ntz").alias("source_timestamp"), F.lit(None).cast("timestamp_ntz").alias("load_date"))
+    before = spark.conf.get(key)
+    spark.conf.set(key, "100k")
+    try:
+        daily.create_daily_table(rows, name, f"{scratch}/busy")
+    finally:
+        spark.conf.set(key, before)
+    assert len(spark.table(name).inputFiles()) > 1 and spark.table(name).count() == 40000
