@@ -2,13 +2,13 @@
 
 Schema inference is Spark's own JSON inference, a distributed pass over the
 landed files; only the resulting schema (a handful of fields) reaches the
-driver. A crawl of the raw zone reads the days that got new objects and merges
-their schema with what earlier crawls found.
+driver. A crawl of the raw zone reads the objects that no crawl has read yet and
+merges their schema with what earlier crawls found.
 
 The raw zone holds one small object per poll, and a table over them would make
 the driver list them all for every query. So a crawl also copies the bodies it
-reads into a few large files per day, one body a line, and the external table is
-defined over these. Registering it again, or dropping the definition, never
+reads into a few large files, one body a line, and the external table is defined
+over these. Registering it again, or dropping the definition, never
 touches the landed files.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from quotemill.plans.ingest import ingest, raw_root_for
 from quotemill.session import read_table, shared_dir, use_utc
-from quotemill.sinks.zones import changed_days, landed_objects, read_or_none
+from quotemill.sinks.zones import landed_manifest, landed_objects, read_or_none
 
 DATABASE = "crypto_db"
 DATABASE_COMMENT = "Crypto market data landed from the quote provider"
@@ -32,10 +32,10 @@ RAW_TABLE = "market_data"
 # Zone folders are read recursively (one object per poll, in day folders) and
 # only data objects are picked up; the table has no partition columns.
 ZONE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
-#: What each crawl of the raw zone found: days, their landed polls and the schema.
-CRAWLS = "_crawled"
-#: The bodies of all crawled objects by day, one a line.
-BODIES = "_bodies"
+#: What each crawl of the raw zone read: a row per poll, and one with the schema.
+CRAWLS = "_crawls"
+#: The bodies of all crawled objects, one a line, in a folder per crawl.
+BODIES = "_crawled_bodies"
 BODY_OPTIONS = {"pathGlobFilter": "*.txt"}
 
 
@@ -94,32 +94,32 @@ def close_nulls(kind: T.DataType) -> T.DataType:
     return T.StringType() if isinstance(kind, T.NullType) else kind
 
 
-def copy_bodies(spark: SparkSession, raw_root: str, days: list[str]) -> list[str]:
-    """Bring the large files of ``days`` up to date with their objects and return
-    their folders."""
-    place = f"{raw_root}/{BODIES}"
-    bodies = landed_objects(spark, raw_root, days).select("day", "body").hint("rebalance", "day")
-    bodies.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").text(place)
-    return [f"{place}/day={day}" for day in days]
+def copy_bodies(polls: DataFrame, raw_root: str, crawl_number: int) -> str:
+    """Write the bodies of ``polls`` as large files and return their folder. What a
+    crawl of this number left there when it died is replaced."""
+    folder = f"{raw_root}/{BODIES}/crawl={crawl_number}"
+    bodies = landed_objects(polls, raw_root).hint("rebalance", "poll_id").select("body")
+    bodies.write.mode("overwrite").text(folder)
+    return folder
 
 
 def crawl(spark: SparkSession, raw_root: str) -> T.StructType:
-    """The raw zone's schema. Only days that got objects since the last crawl are
-    read; their schema is noted beside the zone, and all noted ones are merged."""
+    """The raw zone's schema. Only objects landed since the last crawl are read;
+    their schema is noted beside the zone, and all noted ones are merged."""
     place = f"{raw_root}/{CRAWLS}"
-    noted = read_or_none(spark, place)
-    days = changed_days(spark, raw_root, noted)
-    if days:
-        folders = copy_bodies(spark, raw_root, [str(row["day"]) for row in days])
-        known = infer_schema(spark, folders, dropFieldIfAllNull="true", **BODY_OPTIONS)
-        found = open_nulls(infer_schema(spark, folders, **BODY_OPTIONS), known).json()
-        rows = spark.createDataFrame(days, "day date, polls bigint").withColumn("schema", F.lit(found))
-        rows.coalesce(1).write.mode("append").parquet(place)
-        noted = spark.read.parquet(place)
-    if noted is None:
-        return T.StructType([])
-    schemas = [T.StructType.fromJson(json.loads(row["schema"])) for row in noted.select("schema").distinct().collect()]
-    return close_nulls(reduce(merge_types, schemas))
+    noted, polls, crawls = read_or_none(spark, place), landed_manifest(spark, raw_root), {}
+    if noted is not None:
+        polls = polls.join(noted.select("poll_id"), "poll_id", "left_anti")
+        crawls = {row["schema"]: row["count"] for row in noted.where("schema IS NOT NULL").groupBy("schema").count().collect()}
+    if not polls.isEmpty():
+        folder = copy_bodies(polls, raw_root, sum(crawls.values()))
+        known = infer_schema(spark, folder, dropFieldIfAllNull="true", **BODY_OPTIONS)
+        found = open_nulls(infer_schema(spark, folder, **BODY_OPTIONS), known).json()
+        note = spark.createDataFrame([(None, found)], "poll_id string, schema string")
+        note.unionByName(polls.select("poll_id"), allowMissingColumns=True).write.mode("append").parquet(place)
+        crawls[found] = 1
+    schemas = [T.StructType.fromJson(json.loads(schema)) for schema in crawls]
+    return close_nulls(reduce(merge_types, schemas, T.StructType([])))
 
 
 def case_safe(schema: T.StructType) -> T.StructType:

@@ -120,7 +120,7 @@ def compact(log: DataFrame, raw_root: str, out: str) -> DataFrame:
     if days or noted is None:
         names = [row["day"] for row in days]
         polls = pl.distinct_polls(log, ["poll_id", "collector", "poll_ts"]).where(F.to_date("poll_ts").isin(names))
-        landed = landed_manifest(spark, raw_root).where(F.col("day").cast("date").isin(names))
+        landed = landed_manifest(spark, raw_root).where(F.col("day").isin([str(day) for day in names]))
         bodies = landed.select("poll_id", "body").join(polls, "poll_id")
         (
             typed_history(bodies)

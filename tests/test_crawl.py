@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from quotemill.plans import catalog, pipeline, steps
 from quotemill.plans.ingest import ingest, raw_root_for
-from quotemill.sinks.zones import object_name
+from quotemill.sinks.zones import landed_manifest, object_name
 from tests.builders import poll, polls, write_tables
 
 DAY = 24 * 60
@@ -65,25 +65,44 @@ def files_of_raw_table(spark):
 def test_raw_table_does_not_list_a_file_per_poll(spark, scratch):
     root = busy_day(spark, scratch)
     assert catalog.catalog_crawl_register(spark, root).first().row_count == 80
-    assert files_of_raw_table(spark) == 2
+    assert files_of_raw_table(spark) == 1
 
 
 def test_registering_twice_lists_a_file_per_day(spark, scratch):
     assert steps.catalog_register(spark, busy_day(spark, scratch)).count() == 1
-    assert files_of_raw_table(spark) == 2
+    assert files_of_raw_table(spark) == 1
 
 
 def test_schema_is_inferred_from_a_file_per_day(spark, scratch):
     root = busy_day(spark, scratch)
     assert {r.column for r in catalog.crawl_schema(spark, root).collect()} == {"id", "symbol", "current_price", "market_cap", "total_volume"}
-    assert len(spark.read.text(f"{raw_root_for(spark, root)}/{catalog.BODIES}").inputFiles()) == 2
+    assert len(spark.read.text(f"{raw_root_for(spark, root)}/{catalog.BODIES}").inputFiles()) == 1
 
 
 def test_refresh_registers_a_file_per_day(spark, scratch):
     assert pipeline.raw_to_fact_refresh(spark, busy_day(spark, scratch)).count() == 80
-    assert files_of_raw_table(spark) == 2
+    assert files_of_raw_table(spark) == 1
 
 
 def test_market_pipeline_registers_a_file_per_day(spark, scratch):
     assert steps.market_pipeline(spark, busy_day(spark, scratch)).count() == 80
-    assert files_of_raw_table(spark) == 2
+    assert files_of_raw_table(spark) == 1
+
+
+def test_files_do_not_grow_with_the_length_of_the_history(spark, scratch):
+    log = polls(spark, [poll(str(n), n * DAY, '[{"id": "alpha"}]') for n in range(60)])
+    assert catalog.catalog_crawl_register(spark, write_tables(scratch, poll_log=log)).first().row_count == 60
+    assert files_of_raw_table(spark) == 1
+    raw = raw_root_for(spark, scratch)
+    assert len(landed_manifest(spark, raw).inputFiles()) < 10
+
+
+def test_a_crawl_that_died_is_repeated_without_double_bodies(spark, scratch):
+    raw = f"{scratch}/raw"
+    ingest(polls(spark, [poll("a", 0, '[{"id": "alpha"}]')]), raw)
+    catalog.copy_bodies(landed_manifest(spark, raw), raw, 0)  # and no note of it
+    catalog.crawl(spark, raw)
+    ingest(polls(spark, [poll("b", DAY, '[{"id": "beta"}]')]), raw)
+    catalog.crawl(spark, raw)
+    bodies = spark.read.option("recursiveFileLookup", "true").text(f"{raw}/{catalog.BODIES}")
+    assert sorted(r.value for r in bodies.collect()) == ['[{"id": "alpha"}]', '[{"id": "beta"}]']
