@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from quotemill.plans.ingest import ingest, raw_root_for
 from quotemill.session import read_table, shared_dir, use_utc
-from quotemill.sinks.zones import landed_manifest, landed_objects, read_or_none
+from quotemill.sinks.zones import landed_manifest, landed_objects, not_among, read_or_none
 
 DATABASE = "crypto_db"
 DATABASE_COMMENT = "Crypto market data landed from the quote provider"
@@ -109,7 +109,7 @@ def crawl(spark: SparkSession, raw_root: str) -> T.StructType:
     place = f"{raw_root}/{CRAWLS}"
     noted, polls, crawls = read_or_none(spark, place), landed_manifest(spark, raw_root), {}
     if noted is not None:
-        polls = polls.join(noted.select("poll_id"), "poll_id", "left_anti")
+        polls = not_among(polls, noted)
         crawls = {row["schema"]: row["count"] for row in noted.where("schema IS NOT NULL").groupBy("schema").count().collect()}
     if not polls.isEmpty():
         folder = copy_bodies(polls, raw_root, sum(crawls.values()))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemill.plans.snapshots import stable_run
 from quotemill.session import read_table, use_utc, work_dir
-from quotemill.sinks.zones import land_bodies, landed_manifest
+from quotemill.sinks.zones import land_bodies, landed_manifest, not_among
 from quotemill.sources import polls as pl
 
 
@@ -24,7 +24,7 @@ def ingest(log: DataFrame, raw_root: str) -> DataFrame:
     Bodies of polls that landed before are neither read nor parsed again.
     """
     spark = log.sparkSession
-    new = log.join(landed_manifest(spark, raw_root).select("poll_id"), "poll_id", "left_anti")
+    new = not_among(log, landed_manifest(spark, raw_root))
     storable = pl.landable_polls(new, ["poll_ts", "body"])
     landed = land_bodies(storable.select("poll_id", F.to_date("poll_ts").alias("day"), "body"), raw_root)
 

@@ -106,3 +106,18 @@ def test_a_crawl_that_died_is_repeated_without_double_bodies(spark, scratch):
     catalog.crawl(spark, raw)
     bodies = spark.read.option("recursiveFileLookup", "true").text(f"{raw}/{catalog.BODIES}")
     assert sorted(r.value for r in bodies.collect()) == ['[{"id": "alpha"}]', '[{"id": "beta"}]']
+
+
+def broadcasts(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange")
+
+
+def test_a_second_crawl_sends_no_poll_ids_through_the_driver(spark, scratch, monkeypatch):
+    raw, looked_at = f"{scratch}/raw", []
+    ingest(polls(spark, [poll("a", 0, '[{"id": "alpha"}]')]), raw)
+    catalog.crawl(spark, raw)
+    frame = type(spark.range(1))
+    is_empty = frame.isEmpty
+    monkeypatch.setattr(frame, "isEmpty", lambda df: looked_at.append(df) or is_empty(df))
+    catalog.crawl(spark, raw)
+    assert [broadcasts(df) for df in looked_at] == [0]
