@@ -129,7 +129,15 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageM
     for language, rate in rates.items():
         share = F.when(F.col("lang") == language, rate).otherwise(share)
     drawn = labelled.where(draw < share).select("doc_id", "text", "lang")
-    sample = map_batches(drawn, vectors(model), VECTORS).toArrow().sort_by([("doc_id", "ascending"), ("lang", "ascending")])
+    fit(model, rates, map_batches(drawn, vectors(model), VECTORS).toArrow())
+    pa.default_memory_pool().release_unused()  # Arrow would keep the memory of the sample
+    return model
+
+
+def fit(model: LanguageModel, rates: dict[str, float], sample: pa.Table) -> None:
+    """Set the weights and the temperature of ``model`` by the vectors in ``sample``,
+    which holds the share ``rates`` of each language's rows."""
+    sample = sample.sort_by([("doc_id", "ascending"), ("lang", "ascending")])
     rows = [
         (buckets.values.to_numpy(), values.values.to_numpy(), model.languages.index(language.as_py()))
         for buckets, values, language in zip(sample["buckets"], sample["tfidf"], sample["lang"])
@@ -141,7 +149,6 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageM
     logits = np.array([v @ model.weights[b] + model.weights[-1] for b, v, _ in tune])
     model.temperature = temperature(logits, np.array([label for *_, label in tune], int))
     model.weights[-1] -= model.temperature * np.log(list(rates.values()))
-    return model
 
 
 def predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:

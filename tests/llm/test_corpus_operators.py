@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -186,6 +187,20 @@ def test_languages(spark):
     assert found[900].lang_pred == found[907].lang_pred == language_id.UNDETERMINED
 
 
+def test_training_gives_the_memory_of_its_sample_back(spark, monkeypatch):
+    pool, held = pa.default_memory_pool(), []
+    before = pool.bytes_allocated()
+
+    class Pool:
+        def release_unused(self):
+            held.append(pool.bytes_allocated())
+
+    monkeypatch.setattr(pa, "default_memory_pool", Pool)
+    made = [(i, ("ein Haus", "une maison")[i % 2], ("de", "fr")[i % 2]) for i in range(60)]
+    language_id.train(spark.createDataFrame(made, "doc_id long, text string, lang string"))
+    assert held and held[-1] <= before
+
+
 def test_texts_stay_when_no_language_is_known(spark, sf0001):
     texts = [*corpus(), (30, "日本"), (31, "12 34")]
     left = corpus_pipeline.known_language(spark, table(spark, texts), sf0001)
