@@ -19,7 +19,7 @@ from quotemill.plans.snapshots import (
     write_daily_csv,
 )
 from quotemill.schemas import SNAPSHOT_SCHEMA
-from quotemill.sinks.zones import landed_manifest, read_landing_log, read_raw_zone
+from quotemill.sinks.zones import landed_manifest, one_line, read_landing_log, read_raw_zone
 from tests.builders import poll, polls
 
 # Made-up responses, one pretty-printed and one with a NaN price.
@@ -152,3 +152,9 @@ def test_folders_given_as_paths_or_file_uris(spark, scratch):
     raw_root = f"file:{scratch}/raw"
     ingest(log, raw_root)
     assert [r.poll_id.rsplit("-", 1)[1] for r in read_raw_zone(spark, raw_root).collect()] == ["a"]
+
+
+def test_bodies_land_on_one_line(spark):
+    bodies = ['[{"id": "a b"}]', '[\r\n{"id":\n\n"a"}\r]', "", None]
+    found = spark.createDataFrame([(b,) for b in bodies], "body string").select(one_line("body")).collect()
+    assert [r[0] for r in found] == ['[{"id": "a b"}]', '[ {"id": "a"} ]', "", None]
