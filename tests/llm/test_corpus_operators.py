@@ -6,12 +6,15 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quotemill.llm import decontamination, exact_dedup, language_id, licenses, near_dedup, pieces, quality, repeated_passages, sharding, toxicity
+from quotemill.llm.batches import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, component_id string, shingle string"
 
@@ -251,3 +254,21 @@ def test_the_whole_pipeline(spark, sf0001):
     assert len({r.doc_id for r in rows}) == len(rows) and 0.5 * len(docs) < len(rows) < len(docs)
     assert all(r.decoded_sha256 == hashlib.sha256(docs[r.doc_id].encode()).hexdigest() for r in rows)
     assert len({" ".join(docs[r.doc_id].split()) for r in rows}) == len(rows)
+
+
+def shuffle_files(spark):
+    """Shuffle files that a local session holds on its disk."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(disk.getAllFiles())
+    return {f.getName() for f in files if f.getName().startswith("shuffle_")}
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    before = shuffle_files(spark)
+    rows = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("rest")).count())
+    for _ in range(50):  # Spark deletes them in the background
+        if not (left := shuffle_files(spark) - before):
+            break
+        time.sleep(0.1)
+    assert not left
+    assert sorted(map(tuple, rows.collect())) == [(i, 143 if i < 6 else 142) for i in range(7)]
